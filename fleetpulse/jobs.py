@@ -10,7 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.plans import fuel, on_time, safety, utilization
+from fleetpulse.plans import (
+    approx,
+    events,
+    fuel,
+    listings,
+    on_time,
+    quality,
+    regression,
+    safety,
+    scorecards,
+    utilization,
+)
 from fleetpulse.sources.tables import load_fleet_tables, read_table
 
 
@@ -120,3 +131,106 @@ def mpg_driver_monthly(spark: SparkSession, location: str) -> DataFrame:
 
 def truck_mpg_trend(spark: SparkSession, location: str) -> DataFrame:
     return fuel.truck_mpg_trend(read_table(spark, location, "trips"))
+
+
+def company_monthly_scorecard(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return scorecards.company_monthly_scorecard(t.trips, t.delivery_events, t.safety_incidents)
+
+
+def fleet_yearly_kpis(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return scorecards.fleet_yearly_kpis(t.trips, t.delivery_events, t.safety_incidents)
+
+
+def fleet_headline_kpis(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return scorecards.fleet_headline_kpis(t.trips, t.delivery_events, t.safety_incidents)
+
+
+def company_kpi_month_over_month(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return scorecards.company_kpi_month_over_month(t.trips, t.delivery_events)
+
+
+def driver_monthly_scorecard(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return scorecards.driver_monthly_scorecard(t.trips, t.delivery_events, t.safety_incidents)
+
+
+def driver_yearly_scorecard(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return scorecards.driver_yearly_scorecard(t.trips, t.delivery_events, t.safety_incidents, t.drivers)
+
+
+def kpi_by_experience_years(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return scorecards.kpi_by_experience_years(t.trips, t.delivery_events, t.safety_incidents, t.drivers)
+
+
+def driver_roster_activity(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return scorecards.driver_roster_activity(t.drivers, t.trips)
+
+
+def low_performer_months(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return listings.low_performer_months(t.trips, t.delivery_events)
+
+
+def on_time_driver_bottom5_yearly(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return listings.on_time_driver_bottom5_yearly(t.trips, t.delivery_events, t.drivers)
+
+
+def on_time_bottom5_streaks(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return listings.on_time_bottom5_streaks(t.trips, t.delivery_events)
+
+
+def driver_coaching_list(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return listings.driver_coaching_list(t.trips, t.delivery_events, t.safety_incidents, t.drivers)
+
+
+def on_time_late_row_impact(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return events.on_time_late_row_impact(t.trips, t.delivery_events)
+
+
+def trip_event_sessions(spark: SparkSession, location: str) -> DataFrame:
+    return events.trip_event_sessions(read_table(spark, location, "delivery_events"))
+
+
+def trip_status_monthly(spark: SparkSession, location: str) -> DataFrame:
+    return events.trip_status_monthly(read_table(spark, location, "trips"))
+
+
+def delivery_events_upsert(spark: SparkSession, location: str) -> DataFrame:
+    return events.delivery_events_upsert(read_table(spark, location, "delivery_events"))
+
+
+def data_quality_report(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return quality.data_quality_report(t.trips, t.delivery_events, t.safety_incidents, t.drivers)
+
+
+def key_check(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return quality.key_check(t.trips, t.drivers, t.safety_incidents)
+
+
+def approx_distinct_trucks_drivers_monthly(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_distinct_trucks_drivers_monthly(read_table(spark, location, "trips"))
+
+
+def approx_duration_quantiles_monthly(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_duration_quantiles_monthly(read_table(spark, location, "trips"))
+
+
+def approx_top_event_cities(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_top_event_cities(read_table(spark, location, "delivery_events"))
+
+
+def trip_fuel_regression(spark: SparkSession, location: str) -> DataFrame:
+    return regression.trip_fuel_regression(read_table(spark, location, "trips"))

@@ -84,3 +84,60 @@ def truck_month_mpg(trips: DataFrame) -> DataFrame:
         ["truck_id", month_start("dispatch_date").alias("dispatch_month")],
         {"miles": F.sum("actual_distance_miles"), "gallons": F.sum("fuel_gallons_used")},
         {"value": exact_ratio("miles", "gallons")})
+
+
+def trip_facts(trips: DataFrame, delivery_events: DataFrame | None = None,
+               safety_incidents: DataFrame | None = None, keep_orphans: bool = False) -> DataFrame:
+    """Trips with their per-trip event and incident summaries attached.
+
+    Adds ``on_time_flag``/``total_flag`` when events are given and
+    ``incidents``/``at_fault``/``preventable`` when incidents are given. With
+    ``keep_orphans`` the summaries of trip ids missing from ``trips`` (and of
+    null trip ids) are appended as rows whose trip columns are all null.
+
+    The summaries are joined with left joins, which keep the trips' hash
+    partitioning, so trips are shuffled once however many summaries are
+    attached; orphans come from anti joins that reuse the same shuffle.
+    """
+    facts = trips
+    summaries = []
+    if delivery_events is not None:
+        summaries.append(event_summary(delivery_events))
+    if safety_incidents is not None:
+        summaries.append(incident_summary(safety_incidents))
+    for summary in summaries:
+        facts = attach_facts(facts, summary, "trip_id", "left")
+    if keep_orphans:
+        known = trips.select("trip_id")
+        for summary in summaries:
+            orphans = summary.join(known, "trip_id", "left_anti").drop("trip_id")
+            facts = facts.unionByName(orphans, allowMissingColumns=True)
+    return facts
+
+
+def kpi_sums() -> dict:
+    """Additive per-group sums from which every headline ratio is derived."""
+    return {
+        "trips": F.count("trip_id"),
+        "on_time": F.sum("on_time_flag"),
+        "flagged": F.sum("total_flag"),
+        "actual_hours": F.sum("actual_duration_hours"),
+        "idle_hours": F.sum("idle_time_hours"),
+        "miles": F.sum("actual_distance_miles"),
+        "gallons": F.sum("fuel_gallons_used"),
+        "incidents": F.sum(F.coalesce(F.col("incidents"), F.lit(0))),
+        "matched_incidents": F.sum(F.when(F.col("trip_id").isNotNull(),
+                                          F.coalesce(F.col("incidents"), F.lit(0)))),
+        "joined_rows": F.sum(joined_trip_rows()),
+        "at_fault": F.sum("at_fault"),
+        "preventable": F.sum("preventable"),
+    }
+
+
+def kpi_ratios() -> dict:
+    """Ratios over the columns of ``kpi_sums``; null for a null or zero divisor."""
+    return {
+        "on_time_rate": percent("on_time", "flagged"),
+        "time_utilization": share("actual_hours", "idle_hours"),
+        "mpg": exact_ratio("miles", "gallons"),
+    }
