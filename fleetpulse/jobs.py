@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.plans import (
     approx,
+    batch,
     events,
     fuel,
     listings,
@@ -22,7 +23,11 @@ from fleetpulse.plans import (
     scorecards,
     utilization,
 )
+from fleetpulse.session import shared_work_dir, source_tag
+from fleetpulse.sources import ingest
+from fleetpulse.sources.store import TableStore
 from fleetpulse.sources.tables import load_fleet_tables, read_table
+from fleetpulse.streaming import jobs as streams
 
 
 def _tables(spark: SparkSession, location: str):
@@ -234,3 +239,67 @@ def approx_top_event_cities(spark: SparkSession, location: str) -> DataFrame:
 
 def trip_fuel_regression(spark: SparkSession, location: str) -> DataFrame:
     return regression.trip_fuel_regression(read_table(spark, location, "trips"))
+
+
+def _event_source(location: str) -> str:
+    # File streams need a folder or a glob; this glob matches the events file or folder.
+    return f"{location.rstrip('/')}/delivery_events.parquet*"
+
+
+def _stream_dir(spark: SparkSession, name: str, location: str) -> str:
+    return shared_work_dir(spark, "streams", name, source_tag(location))
+
+
+def trip_event_summary_stream(spark: SparkSession, location: str) -> DataFrame:
+    return streams.trip_event_summary_stream(
+        spark, _event_source(location), _stream_dir(spark, "trip_event_summary", location))
+
+
+def delivery_events_dedup_stream(spark: SparkSession, location: str) -> DataFrame:
+    return streams.delivery_events_dedup_stream(
+        spark, _event_source(location), _stream_dir(spark, "delivery_events_dedup", location))
+
+
+def delivery_events_latest_stream(spark: SparkSession, location: str) -> DataFrame:
+    return streams.delivery_events_latest_stream(
+        spark, _event_source(location), _stream_dir(spark, "delivery_events_latest", location))
+
+
+def on_time_city_hourly_stream(spark: SparkSession, location: str) -> DataFrame:
+    return streams.on_time_city_hourly_stream(
+        spark, _event_source(location), _stream_dir(spark, "on_time_city_hourly", location))
+
+
+def late_event_monitor_stream(spark: SparkSession, location: str) -> DataFrame:
+    return streams.late_event_monitor_stream(
+        spark, _event_source(location), _stream_dir(spark, "late_event_monitor", location))
+
+
+def on_time_company_monthly_stream(spark: SparkSession, location: str) -> DataFrame:
+    return streams.on_time_company_monthly_stream(
+        spark, _event_source(location), read_table(spark, location, "trips"),
+        _stream_dir(spark, "on_time_company_monthly", location))
+
+
+def _store(spark: SparkSession, name: str, location: str) -> TableStore:
+    return TableStore(spark, shared_work_dir(spark, "tables", name, source_tag(location)))
+
+
+def load_trips(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.load_trips(spark, location, _store(spark, "fleet", location))
+
+
+def load_drivers(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.load_drivers(spark, location, _store(spark, "fleet", location))
+
+
+def load_safety_incidents(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.load_safety_incidents(spark, location, _store(spark, "fleet", location))
+
+
+def load_delivery_events(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.load_delivery_events(spark, location, _store(spark, "fleet", location), batch="initial")
+
+
+def fleet_kpi_batch_run(spark: SparkSession, location: str) -> DataFrame:
+    return batch.fleet_kpi_batch_run(spark, location, _store(spark, "reports", location))
