@@ -17,13 +17,14 @@ from fleetpulse.plans import (
     fuel,
     listings,
     on_time,
+    pools,
     quality,
     regression,
     safety,
     scorecards,
     utilization,
 )
-from fleetpulse.session import shared_work_dir, source_tag
+from fleetpulse.session import checkpoint_root, shared_work_dir, source_tag
 from fleetpulse.sources import ingest
 from fleetpulse.sources.store import TableStore
 from fleetpulse.sources.tables import load_fleet_tables, read_table
@@ -303,3 +304,8 @@ def load_delivery_events(spark: SparkSession, location: str) -> DataFrame:
 
 def fleet_kpi_batch_run(spark: SparkSession, location: str) -> DataFrame:
     return batch.fleet_kpi_batch_run(spark, location, _store(spark, "reports", location))
+
+
+def driver_truck_pools(spark: SparkSession, location: str) -> DataFrame:
+    checkpoint_root(spark)
+    return pools.driver_truck_pools(read_table(spark, location, "trips"))

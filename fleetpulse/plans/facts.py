@@ -94,27 +94,40 @@ def trip_facts(trips: DataFrame, delivery_events: DataFrame | None = None,
     ``incidents``/``at_fault``/``preventable`` when incidents are given. With
     ``keep_orphans`` the summaries of trip ids missing from ``trips`` (and of
     null trip ids) are appended as rows whose trip columns are all null.
-
-    The summaries are joined with left joins, which keep the trips' hash
-    partitioning, so trips are shuffled once however many summaries are
-    attached; orphans come from anti joins that reuse the same shuffle.
     """
-    facts = trips
     summaries = []
     if delivery_events is not None:
         summaries.append(event_summary(delivery_events))
     if safety_incidents is not None:
         summaries.append(incident_summary(safety_incidents))
+    return facts_from_summaries(trips, summaries, keep_orphans)
+
+
+def facts_from_summaries(trips: DataFrame, summaries, keep_orphans: bool = False) -> DataFrame:
+    """Attach per-trip summaries (one row per ``trip_id`` each) to trips.
+
+    The summaries are joined with left joins, which keep the trips' hash
+    partitioning, so trips are shuffled once however many summaries are
+    attached; orphans come from anti joins that reuse the same shuffle.
+    """
+    facts = trips
     for summary in summaries:
         facts = attach_facts(facts, summary, "trip_id", "left")
     if keep_orphans:
-        known = trips.select("trip_id")
-        for summary in summaries:
-            orphans = summary.join(known, "trip_id", "left_anti").drop("trip_id")
-            facts = facts.unionByName(orphans, allowMissingColumns=True)
+        facts = facts.unionByName(orphan_rows(trips, summaries), allowMissingColumns=True)
     return facts
 
 
+def orphan_rows(trips: DataFrame, summaries) -> DataFrame:
+    """Summary rows whose trip id is null or missing from ``trips``, with a null ``trip_id``."""
+    known = trips.select("trip_id")
+    out = None
+    for summary in summaries:
+        orphans = summary.join(known, "trip_id", "left_anti").withColumn("trip_id", F.lit(None).cast("bigint"))
+        out = orphans if out is None else out.unionByName(orphans, allowMissingColumns=True)
+    return out
+
+
 def kpi_sums() -> dict:
     """Additive per-group sums from which every headline ratio is derived."""
     return {

@@ -25,6 +25,11 @@ _TRIP_COLS = ("trip_id", "dispatch_date", "actual_duration_hours", "idle_time_ho
 def _company_kpis(trips: DataFrame, delivery_events: DataFrame, safety_incidents: DataFrame,
                   period: str | None) -> DataFrame:
     facts = trip_facts(trips.select(*_TRIP_COLS), delivery_events, safety_incidents, keep_orphans=True)
+    return company_kpis_from_facts(facts, period)
+
+
+def company_kpis_from_facts(facts: DataFrame, period: str | None) -> DataFrame:
+    """Company KPI sums and ratios per ``period`` ('month', 'year' or None) from per-trip facts."""
     keys = []
     if period == "month":
         keys = [month_start("dispatch_date").alias("dispatch_month")]
@@ -35,6 +40,11 @@ def _company_kpis(trips: DataFrame, delivery_events: DataFrame, safety_incidents
             .withColumns(kpi_ratios()))
 
 
+def company_scorecard_columns(period_col: str) -> list:
+    """The scorecard's output columns over ``company_kpis_from_facts``."""
+    return _company_columns(period_col)
+
+
 def _company_columns(period_col: str) -> list:
     return [
         period_col,
