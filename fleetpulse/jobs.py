@@ -23,6 +23,7 @@ from fleetpulse.plans import (
     safety,
     scorecards,
     utilization,
+    workforce,
 )
 from fleetpulse.session import checkpoint_root, shared_work_dir, source_tag
 from fleetpulse.sources import ingest
@@ -309,3 +310,23 @@ def fleet_kpi_batch_run(spark: SparkSession, location: str) -> DataFrame:
 def driver_truck_pools(spark: SparkSession, location: str) -> DataFrame:
     checkpoint_root(spark)
     return pools.driver_truck_pools(read_table(spark, location, "trips"))
+
+
+def driver_cohort_clusters(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return workforce.driver_cohort_clusters(t.trips, t.delivery_events, t.safety_incidents, t.drivers)
+
+
+def driver_truck_assignment(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return workforce.driver_truck_assignment(t.trips, t.delivery_events)
+
+
+def on_time_forecast(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return workforce.on_time_forecast(t.trips, t.delivery_events)
+
+
+def incident_risk_model(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return workforce.incident_risk_model(t.trips, t.delivery_events, t.safety_incidents, t.drivers)
