@@ -84,7 +84,12 @@ def load_delivery_events(spark: SparkSession, source: str, store: TableStore, ba
     good = distinct_rows(raw.where(valid))
     earlier = [p for p in store.committed_parts("delivery_events") if not p.endswith(f"/part={batch}")]
     if earlier:
-        stored = spark.read.schema(DELIVERY_EVENTS_SCHEMA).parquet(*earlier)
+        # A stored copy has the same received_at, so only stored rows inside this
+        # delivery's received_at range are compared; the range filter reaches the
+        # Parquet scan and skips row groups of older deliveries.
+        lo, hi = good.agg(F.min("received_at"), F.max("received_at")).first()
+        stored = (spark.read.schema(DELIVERY_EVENTS_SCHEMA).parquet(*earlier)
+                  .where(F.col("received_at").between(lo, hi)))
         cond = [good[c].eqNullSafe(stored[c]) for c in good.columns]
         good = good.join(stored, cond, "left_anti")
     store.append("delivery_events" + QUARANTINE_SUFFIX, batch, bad)

@@ -40,8 +40,10 @@ class KeyedSink:
         stored = self.store.read_parts(
             self.name, T.StructType(self.schema.fields + [T.StructField(BATCH_COL, T.LongType())]))
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        rank = F.struct(F.col(self.order), F.col(BATCH_COL)) if self.order else F.col(BATCH_COL)
-        picked = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*values), rank).alias("__row"))
+        leading = [self.order, BATCH_COL] if self.order else [BATCH_COL]
+        # The greatest struct leads with the ordering column (if any), then the batch id.
+        row = F.struct(*[F.col(c).alias(f"__lead{i}") for i, c in enumerate(leading)], *[F.col(v) for v in values])
+        picked = stored.groupBy(*self.keys).agg(F.max(row).alias("__row"))
         return picked.select(*self.keys, *[F.col("__row." + v).alias(v) for v in values]).select(
             *[f.name for f in self.schema.fields])
 
