@@ -33,20 +33,25 @@ def recommended_session(app_name: str = "fleetpulse", master: str | None = None,
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, set to a fresh local folder only for local sessions."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        sc = spark.sparkContext
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for this cluster")
-        root = tempfile.mkdtemp(prefix="fleetpulse-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    if id(sc) in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[id(sc)]
+    if sc.getCheckpointDir():
+        raise RuntimeError(f"set {CHECKPOINT_CONF} so jobs can find their state again after a restart")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for this cluster")
+    root = tempfile.mkdtemp(prefix="fleetpulse-")
+    sc.setCheckpointDir(root)
+    _LOCAL_ROOTS[id(sc)] = root
+    return root
 
 
 def shared_work_dir(spark: SparkSession, *parts: str) -> str:
