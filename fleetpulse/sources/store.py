@@ -55,13 +55,27 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.committed_parts(name))
 
-    def replace(self, name: str, df: DataFrame) -> str:
-        """Store ``df`` as the newest version of ``name``; returns its path."""
+    def replace(self, name: str, df: DataFrame, tag: str = "") -> str:
+        """Store ``df`` as the newest version of ``name``; returns its path.
+
+        ``tag`` is kept in the version's folder name, for readers that need to
+        know what the version covers (see ``latest_version``).
+        """
         version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        if tag:
+            version += f"-{tag}"
         path = self._path(name, version)
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def latest_version(self, name: str) -> tuple[str, str] | None:
+        """(path, tag) of the newest committed version of ``name``, or None."""
+        parts = [p for p in self.committed_parts(name) if p.rsplit("/", 1)[-1].startswith("v=")]
+        if not parts:
+            return None
+        fields = parts[-1].rsplit("/", 1)[-1].split("-", 2)
+        return parts[-1], fields[2] if len(fields) > 2 else ""
+
     def append(self, name: str, part: str, df: DataFrame) -> str:
         """Store ``df`` as part ``part`` of ``name``, replacing an earlier write of that part."""
         path = self._path(name, f"part={part}")

@@ -5,6 +5,11 @@ Each micro-batch writes its changed rows as one part named by the batch id
 data after a restart, and rewriting a part replaces it, so no row is lost or
 doubled. Reading merges the parts: per key, the row from the newest batch, or
 the row with the greatest value of an ordering column.
+
+Every ``compact_every`` batches the merged table is written as a new base
+version tagged with the last batch it covers; readers then merge that base
+with the later parts only, so reading does not slow down as batches pile up.
+Superseded parts stay on storage for the owner's retention policy.
 """
 
 from __future__ import annotations
@@ -24,28 +29,59 @@ class KeyedSink:
     """Upserts micro-batch rows into table ``name`` of ``store`` by ``keys``."""
 
     def __init__(self, store: TableStore, name: str, keys: Sequence[str], schema: T.StructType,
-                 order: str | None = None):
+                 order: str | None = None, compact_every: int = 50):
         self.store = store
         self.name = name
         self.keys = list(keys)
         self.schema = schema
         self.order = order
+        self.compact_every = compact_every
+        self.stored_schema = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
+
+    @property
+    def _base_name(self) -> str:
+        return self.name + "__base"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*[f.name for f in self.schema.fields]).withColumn(BATCH_COL, F.lit(batch_id))
         self.store.append(self.name, f"{batch_id:012d}", rows)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact()
 
-    def read(self) -> DataFrame:
-        """The current table: one row per key, from the newest batch (or greatest ``order``)."""
-        stored = self.store.read_parts(
-            self.name, T.StructType(self.schema.fields + [T.StructField(BATCH_COL, T.LongType())]))
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
+    def _merged(self) -> tuple[DataFrame, str]:
+        """Merged rows (with their batch ids) and the last part they cover."""
+        spark = self.store.spark
+        base = self.store.latest_version(self._base_name)
+        covered = base[1] if base else ""
+        parts = [p for p in self.store.committed_parts(self.name)
+                 if p.rsplit("/", 1)[-1].startswith("part=") and p.rsplit("=", 1)[-1] > covered]
+        frames = [spark.read.schema(self.stored_schema).parquet(*parts)] if parts else []
+        if base:
+            frames.append(spark.read.schema(self.stored_schema).parquet(base[0]))
+        last = max([covered, *[p.rsplit("=", 1)[-1] for p in parts]])
+        if not frames:
+            return spark.createDataFrame([], self.stored_schema), last
+        stored = frames[0]
+        for f in frames[1:]:
+            stored = stored.unionByName(f)
+        values = [f.name for f in self.stored_schema.fields if f.name not in self.keys]
         leading = [self.order, BATCH_COL] if self.order else [BATCH_COL]
         # The greatest struct leads with the ordering column (if any), then the batch id.
         row = F.struct(*[F.col(c).alias(f"__lead{i}") for i, c in enumerate(leading)], *[F.col(v) for v in values])
         picked = stored.groupBy(*self.keys).agg(F.max(row).alias("__row"))
-        return picked.select(*self.keys, *[F.col("__row." + v).alias(v) for v in values]).select(
-            *[f.name for f in self.schema.fields])
+        merged = picked.select(*self.keys, *[F.col("__row." + v).alias(v) for v in values])
+        return merged.select(*[f.name for f in self.stored_schema.fields]), last
+
+    def compact(self) -> None:
+        """Write the merged table as a new base version covering every committed part."""
+        merged, last = self._merged()
+        if last:
+            self.store.replace(self._base_name, merged, tag=last)
+
+    def read(self) -> DataFrame:
+        """The current table: one row per key, from the newest batch (or greatest ``order``)."""
+        merged, _ = self._merged()
+        return merged.drop(BATCH_COL)
 
 
 def run_available(query_builder, checkpoint: str):

@@ -78,3 +78,17 @@ def test_rerun_without_new_files_changes_nothing(spark, arrivals, tmp_path):
     second = streams.trip_event_summary_stream(spark, str(landing), work).collect()
     assert sorted(first, key=str) == sorted(second, key=str)
     assert os.path.isdir(os.path.join(work, "_checkpoints"))
+
+
+def test_keyed_sink_compaction_keeps_the_merge(spark, tmp_path):
+    from fleetpulse.sources.store import TableStore
+    from fleetpulse.streaming.sinks import KeyedSink
+
+    schema = streams.SUMMARY_SCHEMA
+    sink = KeyedSink(TableStore(spark, str(tmp_path)), "t", ["trip_id"], schema, compact_every=2)
+    batches = [[(1, 1, 1), (2, 0, 1)], [(1, 2, 2), (None, 5, 5)], [(2, 3, 3)], [(3, 1, 1), (None, 6, 6)]]
+    for i, rows in enumerate(batches):
+        sink.write_batch(spark.createDataFrame(rows, schema), i)
+    assert sink.store.latest_version("t__base")[1] == f"{2:012d}"
+    got = sorted((tuple(r) for r in sink.read().collect()), key=str)
+    assert got == sorted([(1, 2, 2), (2, 3, 3), (3, 1, 1), (None, 6, 6)], key=str)
