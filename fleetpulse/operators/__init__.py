@@ -4,7 +4,7 @@ from fleetpulse.operators.facts import attach_facts
 from fleetpulse.operators.periods import month_year_kpi
 from fleetpulse.operators.ranking import appearance_counts, bottom_k_per_period, longest_monthly_streak
 from fleetpulse.operators.rollup import flag_rollup, ratio_of_sums
-from fleetpulse.operators.sessions import sessionize
+from fleetpulse.operators.sessions import session_summaries
 from fleetpulse.operators.versions import distinct_rows, latest_version
 
 __all__ = [
@@ -17,5 +17,5 @@ __all__ = [
     "longest_monthly_streak",
     "month_year_kpi",
     "ratio_of_sums",
-    "sessionize",
+    "session_summaries",
 ]

@@ -9,7 +9,7 @@ from fleetpulse.functions.dates import month_start
 from fleetpulse.functions.flags import flag_as_int
 from fleetpulse.functions.ratios import percent
 from fleetpulse.functions.text import folded_key
-from fleetpulse.operators.sessions import sessionize
+from fleetpulse.operators.sessions import session_summaries
 from fleetpulse.operators.versions import latest_version
 
 LATE_AFTER_HOURS = 48
@@ -83,16 +83,15 @@ def trip_event_sessions(delivery_events: DataFrame, gap_hours: int = SESSION_GAP
 
     Only the latest version of each event id is used, and only events with a
     trip and an actual time. Per (trip, session start): last event time, events
-    and on-time events.
+    and on-time events. A trip with a huge share of events is first folded into
+    one summary per gap-wide time chunk, so it does not land in one task whole.
     """
     current = (delivery_events_upsert(delivery_events)
                .where(F.col("trip_id").isNotNull() & F.col("actual_time").isNotNull())
                .select("trip_id", "actual_time", "on_time_flag"))
-    tagged = sessionize(current, "trip_id", "actual_time", gap_hours * 3600)
-    return (tagged.groupBy("trip_id", "session_start")
-            .agg(F.max("actual_time").alias("session_end"),
-                 F.count(F.lit(1)).alias("events"),
-                 F.count_if(F.col("on_time_flag")).alias("on_time")))
+    on_time = F.when(F.col("on_time_flag"), F.lit(1)).otherwise(F.lit(0))
+    return session_summaries(current, "trip_id", "actual_time", gap_hours * 3600,
+                             {"on_time": on_time})
 
 
 TRIP_EVENT_SESSIONS_SQL = """
