@@ -93,28 +93,67 @@ def trip_facts(trips: DataFrame, delivery_events: DataFrame | None = None,
     Adds ``on_time_flag``/``total_flag`` when events are given and
     ``incidents``/``at_fault``/``preventable`` when incidents are given. With
     ``keep_orphans`` the summaries of trip ids missing from ``trips`` (and of
-    null trip ids) are appended as rows whose trip columns are all null.
+    null trip ids) are kept as rows whose trip columns are all null.
     """
+    if keep_orphans:
+        return _keyed_union_facts(trips, delivery_events, safety_incidents)
     summaries = []
     if delivery_events is not None:
         summaries.append(event_summary(delivery_events))
     if safety_incidents is not None:
         summaries.append(incident_summary(safety_incidents))
-    return facts_from_summaries(trips, summaries, keep_orphans)
-
-
-def facts_from_summaries(trips: DataFrame, summaries, keep_orphans: bool = False) -> DataFrame:
+    return facts_from_summaries(trips, summaries)
+
+
+def _keyed_union_facts(trips: DataFrame, delivery_events: DataFrame | None,
+                       safety_incidents: DataFrame | None) -> DataFrame:
+    """Per-trip facts with orphans, from one aggregation over trips and child rows together.
+
+    Trip rows and the child tables' rows are unioned and grouped once by
+    ``trip_id``: child rows are combined on each map task, so every table is
+    scanned once and the only shuffle carries one trip row or one partial sum
+    per trip id and task. Trip ids are unique in ``trips``, so each group holds
+    at most one trip row and a maximum over the group returns its value.
+    Groups without a trip row are orphans (null trip ids included) and come
+    out with a null ``trip_id``. A child value is null on rows of the other
+    tables, so the sums below count each child's own rows only, and stay null
+    for a trip without any, as a left join would leave them.
+    """
+    is_trip, is_event, is_incident = "__is_trip", "__is_event", "__is_incident"
+    trip_cols = [c for c in trips.columns if c != "trip_id"]
+    parts = [trips.withColumn(is_trip, F.lit(1))]
+    aggs = [F.max(c).alias(c) for c in trip_cols] + [F.max(is_trip).alias(is_trip)]
+    if delivery_events is not None:
+        parts.append(delivery_events.select("trip_id", F.col("on_time_flag").alias("__event_flag"),
+                                            F.lit(1).alias(is_event)))
+        aggs += [true_count("__event_flag").alias("on_time_flag"),
+                 F.sum(F.when(F.col(is_event).isNotNull(), F.col("__event_flag").isNotNull().cast("bigint")))
+                 .alias("total_flag")]
+    if safety_incidents is not None:
+        parts.append(safety_incidents.select("trip_id", F.col("at_fault_flag").alias("__at_fault"),
+                                             F.col("preventable_flag").alias("__preventable"),
+                                             F.lit(1).alias(is_incident)))
+        aggs += [F.sum(F.col(is_incident).cast("bigint")).alias("incidents"),
+                 true_count("__at_fault").alias("at_fault"),
+                 true_count("__preventable").alias("preventable")]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    grouped = rows.groupBy("trip_id").agg(*aggs)
+    return grouped.select(F.when(F.col(is_trip).isNotNull(), F.col("trip_id")).alias("trip_id"),
+                          *[c for c in grouped.columns if c not in ("trip_id", is_trip)])
+
+
+def facts_from_summaries(trips: DataFrame, summaries) -> DataFrame:
     """Attach per-trip summaries (one row per ``trip_id`` each) to trips.
 
     The summaries are joined with left joins, which keep the trips' hash
     partitioning, so trips are shuffled once however many summaries are
-    attached; orphans come from anti joins that reuse the same shuffle.
+    attached.
     """
     facts = trips
     for summary in summaries:
         facts = attach_facts(facts, summary, "trip_id", "left")
-    if keep_orphans:
-        facts = facts.unionByName(orphan_rows(trips, summaries), allowMissingColumns=True)
     return facts
 
 

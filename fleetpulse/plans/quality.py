@@ -15,6 +15,22 @@ def _checks_row(df: DataFrame, counts: dict) -> DataFrame:
     return agg.selectExpr(f"stack({len(counts)}, {pairs}) AS (check_name, failing_rows)")
 
 
+def _keyed_counts(key: str, tables: dict) -> DataFrame:
+    """Per value of ``key``: the number of rows carrying it in each of ``tables``.
+
+    ``tables`` maps a count name to a DataFrame with a ``key`` column. The rows
+    of all tables are unioned and grouped once by the key, combining on each map
+    task, so a hot or null key costs one row per task and table; a count is
+    null where the table has no row with that key.
+    """
+    parts = [df.select(F.col(key), *[F.lit(1 if n == name else None).cast("bigint").alias(n) for n in tables])
+             for name, df in tables.items()]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.groupBy(key).agg(*[F.sum(n).alias(n) for n in tables])
+
+
 def data_quality_report(trips: DataFrame, delivery_events: DataFrame, safety_incidents: DataFrame,
                         drivers: DataFrame) -> DataFrame:
     """Counts of each known kind of dirt in the fleet tables, one row per check.
@@ -23,29 +39,38 @@ def data_quality_report(trips: DataFrame, delivery_events: DataFrame, safety_inc
     driver missing from the roster; trips without any event; events with a
     null or unknown trip; repeated event rows (rows minus distinct rows); event
     ids with more than one distinct version; incidents with a null or unknown
-    trip; roster drivers without trips. Every check is an aggregate or a
-    semi/anti join, so nothing is collected.
+    trip; roster drivers without trips.
+
+    Links between tables are counted per key rather than joined row by row:
+    trips, events and incidents are counted per trip id in one aggregation,
+    trips and roster rows per driver id in another, so no task ever receives
+    all rows of a hot key. Only the repeat checks group whole event rows, as
+    finding exact copies requires.
     """
-    trip_ids = trips.select("trip_id")
-    event_trips = delivery_events.where(F.col("trip_id").isNotNull()).select("trip_id").distinct()
-    roster = drivers.select("driver_id").distinct()
-
-    trip_flags = (trips.select("trip_id", "driver_id", "truck_id", "dispatch_date")
-                  .join(roster.withColumn("__known", F.lit(True)), "driver_id", "left")
-                  .join(event_trips.withColumn("__has_events", F.lit(True)), "trip_id", "left"))
-    trip_checks = _checks_row(trip_flags, {
+    null_checks = _checks_row(trips, {
         "trips_null_driver": F.count_if(F.col("driver_id").isNull()),
         "trips_null_truck": F.count_if(F.col("truck_id").isNull()),
         "trips_null_dispatch_date": F.count_if(F.col("dispatch_date").isNull()),
-        "trips_unknown_driver": F.count_if(F.col("driver_id").isNotNull() & F.col("__known").isNull()),
-        "trips_without_events": F.count_if(F.col("__has_events").isNull()),
     })
 
-    event_links = (delivery_events.select("trip_id")
-                   .join(trip_ids.withColumn("__trip", F.lit(True)), "trip_id", "left"))
-    link_checks = _checks_row(event_links, {
-        "events_null_trip": F.count_if(F.col("trip_id").isNull()),
-        "events_orphan": F.count_if(F.col("trip_id").isNotNull() & F.col("__trip").isNull()),
+    by_driver = _keyed_counts("driver_id", {"__trips": trips, "__roster": drivers})
+    driver_checks = _checks_row(by_driver, {
+        "trips_unknown_driver": F.sum(F.when(F.col("driver_id").isNotNull() & F.col("__roster").isNull(),
+                                             F.col("__trips"))),
+        "drivers_without_trips": F.sum(F.when(F.col("driver_id").isNull() | F.col("__trips").isNull(),
+                                              F.col("__roster"))),
+    })
+
+    by_trip = _keyed_counts("trip_id", {"__trips": trips, "__events": delivery_events,
+                                        "__incidents": safety_incidents})
+    unknown_trip = F.col("trip_id").isNotNull() & F.col("__trips").isNull()
+    link_checks = _checks_row(by_trip, {
+        "trips_without_events": F.sum(F.when(F.col("trip_id").isNotNull() & F.col("__events").isNull(),
+                                             F.col("__trips"))),
+        "events_null_trip": F.sum(F.when(F.col("trip_id").isNull(), F.col("__events"))),
+        "events_orphan": F.sum(F.when(unknown_trip, F.col("__events"))),
+        "incidents_null_trip": F.sum(F.when(F.col("trip_id").isNull(), F.col("__incidents"))),
+        "incidents_orphan": F.sum(F.when(unknown_trip, F.col("__incidents"))),
     })
 
     copies = delivery_events.groupBy(*delivery_events.columns).agg(F.count(F.lit(1)).alias("__n"))
@@ -53,18 +78,8 @@ def data_quality_report(trips: DataFrame, delivery_events: DataFrame, safety_inc
     repeat_checks = _checks_row(copies, {"events_repeated_rows": F.sum(F.col("__n") - 1)})
     version_checks = _checks_row(versions, {"events_corrected_ids": F.count_if(F.col("__versions") > 1)})
 
-    incident_links = (safety_incidents.select("trip_id")
-                      .join(trip_ids.withColumn("__trip", F.lit(True)), "trip_id", "left"))
-    incident_checks = _checks_row(incident_links, {
-        "incidents_null_trip": F.count_if(F.col("trip_id").isNull()),
-        "incidents_orphan": F.count_if(F.col("trip_id").isNotNull() & F.col("__trip").isNull()),
-    })
-
-    idle = drivers.select("driver_id").join(trips.select("driver_id"), "driver_id", "left_anti")
-    idle_checks = _checks_row(idle, {"drivers_without_trips": F.count(F.lit(1))})
-
-    out = trip_checks
-    for part in (link_checks, repeat_checks, version_checks, incident_checks, idle_checks):
+    out = null_checks
+    for part in (driver_checks, link_checks, repeat_checks, version_checks):
         out = out.unionByName(part)
     return out
 
