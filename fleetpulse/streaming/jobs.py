@@ -57,11 +57,10 @@ LATE_MONITOR_SCHEMA = T.StructType([
     T.StructField("max_lateness_minutes", T.LongType()),
 ])
 
-MONTHLY_ON_TIME_SCHEMA = T.StructType([
+MONTHLY_ON_TIME_COUNTS_SCHEMA = T.StructType([
     T.StructField("dispatch_month", T.DateType()),
     T.StructField("on_time", T.LongType()),
     T.StructField("flagged", T.LongType()),
-    T.StructField("on_time_rate", T.DoubleType()),
 ])
 
 
@@ -175,23 +174,31 @@ def on_time_company_monthly_stream(spark: SparkSession, source: str, trips: Data
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Company on-time counts per dispatch month, kept current as messages are matched to trips.
 
-    Each message is joined to the trips table on ``trip_id`` (messages without
-    a known trip are dropped) and counted in its trip's dispatch month; months
-    are upserted as they change.
+    Each message is matched to the trips table on ``trip_id`` (messages without
+    a known trip are dropped) and counted in its trip's dispatch month. Every
+    micro-batch is first reduced to one row per trip id, combined on each map
+    task, and only those rows meet the trips table, so a hot trip id costs one
+    row per task; the batch's per-month counts are stored as changes and
+    summed on reading, so no streaming state has to be kept.
     """
-    sink = KeyedSink(TableStore(spark, work_dir), "on_time_company_monthly", ["dispatch_month"],
-                     MONTHLY_ON_TIME_SCHEMA)
+    sink = KeyedSink(TableStore(spark, work_dir), "on_time_company_monthly_counts", ["dispatch_month"],
+                     MONTHLY_ON_TIME_COUNTS_SCHEMA, additive=True)
     months = trips.select("trip_id", month_start("dispatch_date").alias("dispatch_month"))
     events = event_stream(spark, source, DELIVERY_EVENTS_SCHEMA, max_files_per_trigger)
-    matched = events.where(F.col("trip_id").isNotNull()).select("trip_id", "on_time_flag").join(
-        months, "trip_id", "inner")
-    monthly = (matched.groupBy("dispatch_month")
-               .agg(F.count_if(F.col("on_time_flag")).alias("on_time"),
-                    F.count("on_time_flag").alias("flagged"))
-               .withColumn("on_time_rate", percent("on_time", "flagged")))
-    writer = monthly.writeStream.outputMode("update").foreachBatch(sink.write_batch)
-    run_available(writer, _checkpoint(work_dir, "on_time_company_monthly"))
-    return sink.read().orderBy("dispatch_month")
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        per_trip = (batch.where(F.col("trip_id").isNotNull())
+                    .groupBy("trip_id")
+                    .agg(F.count_if(F.col("on_time_flag")).alias("on_time"),
+                         F.count("on_time_flag").alias("flagged")))
+        per_month = (per_trip.join(months, "trip_id", "inner")
+                     .groupBy("dispatch_month")
+                     .agg(F.sum("on_time").alias("on_time"), F.sum("flagged").alias("flagged")))
+        sink.write_batch(per_month, batch_id)
+
+    run_available(events.writeStream.foreachBatch(add_batch), _checkpoint(work_dir, "on_time_company_monthly_counts"))
+    return (sink.read().withColumn("on_time_rate", percent("on_time", "flagged"))
+            .orderBy("dispatch_month"))
 
 
 TRIP_EVENT_SUMMARY_STREAM_SQL = """

@@ -4,7 +4,8 @@ Each micro-batch writes its changed rows as one part named by the batch id
 (``foreachBatch``). Spark replays an unfinished batch with the same id and
 data after a restart, and rewriting a part replaces it, so no row is lost or
 doubled. Reading merges the parts: per key, the row from the newest batch, or
-the row with the greatest value of an ordering column.
+the row with the greatest value of an ordering column; or, for an additive
+sink whose batches hold changes rather than new values, the sum over batches.
 
 Every ``compact_every`` batches the merged table is written as a new base
 version tagged with the last batch it covers; readers then merge that base
@@ -26,10 +27,17 @@ BATCH_COL = "__batch"
 
 
 class KeyedSink:
-    """Upserts micro-batch rows into table ``name`` of ``store`` by ``keys``."""
+    """Upserts micro-batch rows into table ``name`` of ``store`` by ``keys``.
+
+    With ``additive=True`` every value column holds a per-batch change (a
+    count or a sum) and the table holds, per key, the sum of all batches.
+    """
 
     def __init__(self, store: TableStore, name: str, keys: Sequence[str], schema: T.StructType,
-                 order: str | None = None, compact_every: int = 50):
+                 order: str | None = None, compact_every: int = 50, additive: bool = False):
+        if additive and order:
+            raise ValueError("an additive sink sums its batches and takes no ordering column")
+        self.additive = additive
         self.store = store
         self.name = name
         self.keys = list(keys)
@@ -65,6 +73,10 @@ class KeyedSink:
         for f in frames[1:]:
             stored = stored.unionByName(f)
         values = [f.name for f in self.stored_schema.fields if f.name not in self.keys]
+        if self.additive:
+            sums = stored.groupBy(*self.keys).agg(
+                *[(F.max if v == BATCH_COL else F.sum)(v).alias(v) for v in values])
+            return sums.select(*[f.name for f in self.stored_schema.fields]), last
         leading = [self.order, BATCH_COL] if self.order else [BATCH_COL]
         # The greatest struct leads with the ordering column (if any), then the batch id.
         row = F.struct(*[F.col(c).alias(f"__lead{i}") for i, c in enumerate(leading)], *[F.col(v) for v in values])

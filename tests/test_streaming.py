@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -92,3 +93,20 @@ def test_keyed_sink_compaction_keeps_the_merge(spark, tmp_path):
     assert sink.store.latest_version("t__base")[1] == f"{2:012d}"
     got = sorted((tuple(r) for r in sink.read().collect()), key=str)
     assert got == sorted([(1, 2, 2), (2, 3, 3), (3, 1, 1), (None, 6, 6)], key=str)
+
+
+def test_additive_sink_sums_batches_across_compaction_and_replay(spark, tmp_path):
+    from fleetpulse.sources.store import TableStore
+    from fleetpulse.streaming.sinks import KeyedSink
+
+    schema = streams.MONTHLY_ON_TIME_COUNTS_SCHEMA
+    sink = KeyedSink(TableStore(spark, str(tmp_path)), "t", ["dispatch_month"], schema,
+                     compact_every=2, additive=True)
+    jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    batches = [[(jan, 1, 2)], [(jan, 3, 3), (None, 1, 1)], [(feb, 0, 4)], [(jan, 2, 2), (None, 0, 2)]]
+    for i, rows in enumerate(batches):
+        sink.write_batch(spark.createDataFrame(rows, schema), i)
+    # A replayed batch rewrites its own part and is not counted twice.
+    sink.write_batch(spark.createDataFrame(batches[3], schema), 3)
+    got = sorted((tuple(r) for r in sink.read().collect()), key=str)
+    assert got == sorted([(jan, 6, 7), (feb, 0, 4), (None, 1, 3)], key=str)
