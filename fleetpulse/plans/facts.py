@@ -28,6 +28,15 @@ def event_summary(delivery_events: DataFrame) -> DataFrame:
                        true_name="on_time_flag", known_name="total_flag")
 
 
+def events_or_summary(delivery_events: DataFrame | None, summary: DataFrame | None) -> DataFrame:
+    """``summary`` when given (a stored ``event_summary``), else the summary of ``delivery_events``."""
+    if summary is not None:
+        return summary.select("trip_id", "on_time_flag", "total_flag")
+    if delivery_events is None:
+        raise ValueError("give delivery_events or their per-trip summary")
+    return event_summary(delivery_events)
+
+
 def incident_summary(safety_incidents: DataFrame) -> DataFrame:
     """Per trip id: incident rows, and at-fault and preventable counts (null if no flag known)."""
     return safety_incidents.groupBy("trip_id").agg(
@@ -58,10 +67,11 @@ def truck_trips(trips: DataFrame, *cols: str) -> DataFrame:
     return trips.where(F.col("truck_id").isNotNull()).select("truck_id", *cols)
 
 
-def driver_month_on_time(trips: DataFrame, delivery_events: DataFrame) -> DataFrame:
+def driver_month_on_time(trips: DataFrame, delivery_events: DataFrame | None,
+                         summary: DataFrame | None = None) -> DataFrame:
     """Per (driver, dispatch month): on-time and known flags and ``value`` = 100 * on-time / known."""
     facts = attach_facts(driver_trips(trips, "trip_id", "dispatch_date"),
-                         event_summary(delivery_events), "trip_id", "left")
+                         events_or_summary(delivery_events, summary), "trip_id", "left")
     return ratio_of_sums(
         facts, ["driver_id", month_start("dispatch_date").alias("dispatch_month")],
         {"on_time": F.sum("on_time_flag"), "flagged": F.sum("total_flag")},

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from fleetpulse.plans import fuel
+from fleetpulse import jobs
 from fleetpulse.plans.batch import STANDARD_REPORTS, fleet_kpi_batch_run
 from fleetpulse.sources import ingest
 from fleetpulse.sources.schemas import TRIPS_SCHEMA
@@ -83,9 +84,9 @@ def test_batch_run_stores_every_report(spark, data_root, scratch_dir):
     store = TableStore(spark, f"{scratch_dir}/reports")
     counts = {r["report"]: r["row_count"] for r in fleet_kpi_batch_run(spark, location, store).collect()}
     assert set(counts) == set(STANDARD_REPORTS)
-    tables = load_fleet_tables(spark, location)
-    for name, build in STANDARD_REPORTS.items():
-        direct = build(tables)
+    # Each stored report equals its standalone job, which reads the tables itself.
+    for name in STANDARD_REPORTS:
+        direct = getattr(jobs, name)(spark, location)
         stored = store.read_latest(name)
         assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in direct.schema]
         assert sorted(stored.collect(), key=str) == sorted(direct.collect(), key=str)
