@@ -160,14 +160,18 @@ def driver_yearly_scorecard(trips: DataFrame, delivery_events: DataFrame, safety
 
 def kpi_by_experience_years(trips: DataFrame, delivery_events: DataFrame, safety_incidents: DataFrame,
                             drivers: DataFrame) -> DataFrame:
-    """Company KPIs per stated years of experience; unknown drivers form the null group."""
-    known = driver_trips(trips, *_TRIP_COLS).join(
-        drivers.select("driver_id", "years_experience"), "driver_id", "left")
-    facts = trip_facts(known, delivery_events, safety_incidents)
+    """Company KPIs per stated years of experience; unknown drivers form the null group.
+
+    The KPI sums are taken per driver first, so the roster lookup sees one row
+    per driver however many trips a driver has; every sum adds up again
+    unchanged at the experience grain.
+    """
+    facts = trip_facts(driver_trips(trips, *_TRIP_COLS), delivery_events, safety_incidents)
     sums = kpi_sums()
-    return (facts.groupBy("years_experience")
-            .agg(F.count_distinct("driver_id").alias("drivers"),
-                 *[e.alias(n) for n, e in sums.items()])
+    per_driver = (facts.groupBy("driver_id").agg(*[e.alias(n) for n, e in sums.items()])
+                  .join(drivers.select("driver_id", "years_experience"), "driver_id", "left"))
+    return (per_driver.groupBy("years_experience")
+            .agg(F.count(F.lit(1)).alias("drivers"), *[F.sum(n).alias(n) for n in sums])
             .withColumns(kpi_ratios())
             .select("years_experience", "drivers", "trips", "on_time_rate", "time_utilization",
                     "incidents", percent("incidents", "trips").alias("incident_rate"), "mpg")

@@ -25,14 +25,15 @@ def split_on_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 
     ``bad`` carries a ``reason`` column, ``null_key`` or ``duplicate_key``.
     """
-    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("__copies"))
+    keyed = df.where(F.col(key).isNotNull())
+    repeated = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("__copies"))
                 .where(F.col("__copies") > 1).select(key, F.lit(True).alias("__repeated")))
-    marked = df.join(repeated, key, "left").select(*df.columns, "__repeated")
-    reason = (F.when(F.col(key).isNull(), F.lit("null_key"))
-              .when(F.col("__repeated"), F.lit("duplicate_key")))
-    tagged = marked.withColumn("reason", reason).drop("__repeated")
-    good = tagged.where(F.col("reason").isNull()).drop("reason")
-    bad = tagged.where(F.col("reason").isNotNull())
+    # Null keys are set aside before the join, so they never gather in one join task.
+    marked = keyed.join(repeated, key, "left")
+    good = marked.where(F.col("__repeated").isNull()).select(*df.columns)
+    bad = (marked.where(F.col("__repeated").isNotNull())
+           .select(*df.columns, F.lit("duplicate_key").alias("reason"))
+           .unionByName(df.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))))
     return good, bad
 
 
