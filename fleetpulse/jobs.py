@@ -209,6 +209,11 @@ def trip_event_sessions(spark: SparkSession, location: str) -> DataFrame:
     return events.trip_event_sessions(read_table(spark, location, "delivery_events"))
 
 
+def event_delay_by_type_monthly(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return events.event_delay_by_type_monthly(t.trips, t.delivery_events)
+
+
 def trip_status_monthly(spark: SparkSession, location: str) -> DataFrame:
     return events.trip_status_monthly(read_table(spark, location, "trips"))
 

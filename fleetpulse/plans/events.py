@@ -116,6 +116,56 @@ FROM numbered GROUP BY trip_id, session_no
 """
 
 
+def event_delay_by_type_monthly(trips: DataFrame, delivery_events: DataFrame) -> DataFrame:
+    """On-time rate and mean delay per event type and dispatch month: where on the road lateness arises.
+
+    Every event message counts, repeats and corrections included, in the
+    dispatch month of its trip; events of unknown or null trips and of undated
+    trips fall in the null month. ``delay`` is actual minus scheduled time in
+    whole seconds (each time taken down to its second); ``avg_delay_minutes``
+    averages it over the messages with an actual time (negative when early).
+    Events are first reduced per (trip, event type), combined on each map task,
+    so the join with trips sees at most one row per trip and type.
+    """
+    delay_seconds = F.unix_seconds("actual_time") - F.unix_seconds("scheduled_time")
+    per_trip = (delivery_events.groupBy("trip_id", "event_type")
+                .agg(F.count(F.lit(1)).alias("events"),
+                     F.count_if(F.col("on_time_flag")).alias("on_time"),
+                     F.count("on_time_flag").alias("flagged"),
+                     F.count("actual_time").alias("timed"),
+                     F.sum(delay_seconds).alias("delay_seconds")))
+    t = trips.select(F.col("trip_id").alias("__trip"), "dispatch_date")
+    joined = per_trip.join(t, per_trip["trip_id"] == t["__trip"], "left")
+    counts = ("events", "on_time", "flagged", "timed", "delay_seconds")
+    monthly = (joined.groupBy(month_start("dispatch_date").alias("dispatch_month"), "event_type")
+               .agg(*[F.sum(c).alias(c) for c in counts]))
+    return (monthly.select(
+        "dispatch_month", "event_type", "events", "on_time", "flagged",
+        percent("on_time", "flagged").alias("on_time_rate"), "timed",
+        F.try_divide(F.col("delay_seconds").cast("double"), (F.col("timed") * 60).cast("double"))
+        .alias("avg_delay_minutes"))
+        .orderBy("dispatch_month", "event_type"))
+
+
+EVENT_DELAY_BY_TYPE_MONTHLY_SQL = """
+WITH per_event AS (
+    SELECT CAST(date_trunc('month', t.dispatch_date) AS DATE) AS dispatch_month, e.event_type,
+           e.on_time_flag, e.actual_time,
+           epoch_us(e.actual_time) // 1000000 - epoch_us(e.scheduled_time) // 1000000 AS delay_seconds
+    FROM delivery_events e LEFT JOIN trips t ON e.trip_id = t.trip_id
+)
+SELECT dispatch_month, event_type, COUNT(*) AS events, COUNT(*) FILTER (WHERE on_time_flag) AS on_time,
+       COUNT(on_time_flag) AS flagged,
+       100.0::DOUBLE * COUNT(*) FILTER (WHERE on_time_flag) / NULLIF(COUNT(on_time_flag), 0) AS on_time_rate,
+       COUNT(actual_time) AS timed,
+       CAST(SUM(delay_seconds) AS DOUBLE) / NULLIF(CAST(60 * COUNT(actual_time) AS DOUBLE), 0)
+           AS avg_delay_minutes
+FROM per_event
+GROUP BY 1, 2
+ORDER BY dispatch_month NULLS FIRST, event_type
+"""
+
+
 def trip_status_monthly(trips: DataFrame) -> DataFrame:
     """Trips per dispatch month and status, merging spellings that differ in case or outer spaces.
 

@@ -138,3 +138,32 @@ def test_exact_ties_keep_every_driver(spark):
     listed = utilization.utilization_driver_listings(tables.trips).collect()
     assert sorted((r["driver_id"], r["rank"]) for r in listed) == [
         (1, 1), (2, 2), (3, 3), (4, 3), (5, 5), (6, 5)]
+
+
+def test_event_delay_by_type_monthly(tables, spark):
+    from fleetpulse.plans import events
+    from fleetpulse.sources.schemas import DELIVERY_EVENTS_SCHEMA
+
+    def at(hh, mm, ss=0, us=0):
+        return dt.datetime(2024, 1, 1, hh, mm, ss, us)
+
+    # Made-up messages: a repeated pickup, an early delivery, one without an actual
+    # time, and stops of an unknown trip, of a null trip and of the undated trip 7.
+    rows = [
+        (1, 1, "Pickup", at(10, 0), at(10, 30), False),
+        (1, 1, "Pickup", at(10, 0), at(10, 30), False),
+        (2, 1, "Delivery", at(12, 0), at(11, 50), True),
+        (3, 3, "Delivery", at(12, 0), None, None),
+        (4, 99, "Stop", at(8, 0), at(8, 0, 59, 900_000), True),
+        (5, None, "Stop", at(9, 0), at(9, 1), None),
+        (6, 7, "Stop", at(7, 0, 0, 500_000), at(7, 0), False),
+    ]
+    ev = spark.createDataFrame([(i, trip, kind, "Reno", sched, actual, flag, at(23, 0))
+                                for i, trip, kind, sched, actual, flag in rows], DELIVERY_EVENTS_SCHEMA)
+    got = [tuple(r) for r in events.event_delay_by_type_monthly(tables.trips, ev).collect()]
+    assert got == [
+        (None, "Stop", 3, 1, 2, 50.0, 3, 119 / 180),
+        (NOV, "Delivery", 1, 1, 1, 100.0, 1, -10.0),
+        (NOV, "Pickup", 2, 0, 2, 0.0, 2, 30.0),
+        (DEC, "Delivery", 1, 0, 0, None, 0, None),
+    ]
