@@ -92,6 +92,9 @@ class CompanyScorecardMaintainer:
                     .unionByName(self.spark.createDataFrame([(None,)], "dispatch_month date"))
                     .distinct())
 
+        # ``affected`` holds at most one row per calendar month (plus the null
+        # month), a bound set by the calendar rather than by the data, so it is
+        # always small enough to broadcast.
         def in_affected(df: DataFrame, col) -> DataFrame:
             return df.join(F.broadcast(affected.select(F.col("dispatch_month").alias("__m"))),
                            col.eqNullSafe(F.col("__m")), "left_semi")
