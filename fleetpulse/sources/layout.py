@@ -6,6 +6,13 @@ incidents. When the three tables are stored in the same number of buckets on
 per-trip aggregation and the joins then run without shuffling any
 fact-sized data, and only the small monthly aggregates move between tasks.
 Drivers are small and stay unbucketed.
+
+A bucket holds every row of its trip ids, so this layout suits data where no
+single trip carries a large share of the events. Where one trip id (or the
+null trip id) holds a large share, read the tables unbucketed
+(``load_fleet_tables``) or turn off ``spark.sql.sources.bucketing.enabled``:
+the reports then combine each trip's rows on every map task before the
+shuffle, so a hot trip id costs one row per task.
 """
 
 from __future__ import annotations
