@@ -23,7 +23,10 @@ from fleetpulse.sources.schemas import DELIVERY_EVENTS_SCHEMA
 from fleetpulse.sources.store import TableStore
 from fleetpulse.streaming.sinks import KeyedSink, event_stream, run_available
 
-EVENT_COLUMNS = [f.name for f in DELIVERY_EVENTS_SCHEMA.fields]
+# Event messages that agree in event_id and received_at are copies of one message,
+# so these two columns identify a distinct row; repeat-detection state is keyed on
+# them rather than on whole rows, which keeps each state entry to two numbers.
+MESSAGE_KEY = ["event_id", "received_at"]
 
 # Messages arrive in received_at order, so a short delay on received_at is enough
 # to drop repeat-detection state once no copy can still arrive.
@@ -91,14 +94,15 @@ def delivery_events_dedup_stream(spark: SparkSession, source: str, work_dir: str
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Append every distinct event message to a clean table, dropping exact re-deliveries.
 
-    Copies are identical in all columns, ``received_at`` included, so the
-    repeat-detection state is keyed on the whole row and expires once the
-    arrival watermark passes its ``received_at``. Spark's file sink commits
-    each batch once.
+    Copies are identical in all columns and share ``event_id`` and
+    ``received_at``, so the repeat-detection state is keyed on that pair and
+    expires once the arrival watermark passes its ``received_at``; every
+    correction (another ``received_at``) passes. Spark's file sink commits each
+    batch once.
     """
     path = f"{work_dir.rstrip('/')}/delivery_events_clean"
     events = event_stream(spark, source, DELIVERY_EVENTS_SCHEMA, max_files_per_trigger)
-    clean = events.withWatermark("received_at", ARRIVAL_DELAY).dropDuplicates(EVENT_COLUMNS)
+    clean = events.withWatermark("received_at", ARRIVAL_DELAY).dropDuplicates(MESSAGE_KEY)
     writer = clean.writeStream.format("parquet").option("path", path).outputMode("append")
     run_available(writer, _checkpoint(work_dir, "delivery_events_clean"))
     return spark.read.schema(DELIVERY_EVENTS_SCHEMA).parquet(path)
@@ -136,7 +140,7 @@ def on_time_city_hourly_stream(spark: SparkSession, source: str, work_dir: str,
     events = event_stream(spark, source, DELIVERY_EVENTS_SCHEMA, max_files_per_trigger)
     used = events.where(F.col("location_city").isNotNull() & F.col("actual_time").isNotNull()
                         & (_lateness_micros() <= F.lit(LATE_FOR_WINDOW_HOURS * 3_600_000_000)))
-    distinct = used.withWatermark("actual_time", EVENT_TIME_DELAY).dropDuplicates(EVENT_COLUMNS)
+    distinct = used.withWatermark("actual_time", EVENT_TIME_DELAY).dropDuplicates(MESSAGE_KEY + ["actual_time"])
     hourly = (distinct.groupBy("location_city", F.window("actual_time", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("messages"),
                    F.count_if(F.col("on_time_flag")).alias("on_time"),
