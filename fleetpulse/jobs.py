@@ -248,6 +248,10 @@ def trip_fuel_regression(spark: SparkSession, location: str) -> DataFrame:
     return regression.trip_fuel_regression(read_table(spark, location, "trips"))
 
 
+def trip_fuel_outliers(spark: SparkSession, location: str) -> DataFrame:
+    return regression.trip_fuel_outliers(read_table(spark, location, "trips"))
+
+
 def _event_source(location: str) -> str:
     # File streams need a folder or a glob; this glob matches the events file or folder.
     return f"{location.rstrip('/')}/delivery_events.parquet*"

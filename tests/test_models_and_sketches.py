@@ -131,3 +131,29 @@ def test_approximate_reports_stay_within_bounds(spark, data_root, sample):
     listed = {r["location_city"]: r["messages_est"] for r in top}
     assert all(c in listed for c, n in counts.items() if n >= 0.05 * total)
     assert all(counts[c] >= 0.01 * total and abs(est - counts[c]) <= 0.005 * total for c, est in listed.items())
+
+
+@pytest.mark.parametrize("sample_name", ["sf0.01", "odd"])
+def test_trip_fuel_outliers_match_least_squares(spark, data_root, sample_name):
+    trips = read_table(spark, f"{data_root}/{sample_name}", "trips")
+    got = {r["trip_id"]: r for r in regression.trip_fuel_outliers(trips, z=2.5).collect()}
+    rows = trips.select("trip_id", "fuel_gallons_used", "actual_distance_miles", "actual_duration_hours",
+                        "idle_time_hours").dropna(subset=["fuel_gallons_used", "actual_distance_miles",
+                                                          "actual_duration_hours", "idle_time_hours"]).collect()
+    ids = [r[0] for r in rows]
+    y = np.array([float(r[1]) for r in rows])
+    x = np.array([[1.0, float(r[2]), float(r[3]), float(r[4])] for r in rows])
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    resid = y - x @ beta
+    z = resid / math.sqrt(resid @ resid / len(rows))
+    # Trips within a hair of the threshold may fall either way; all others must agree.
+    sure = {i for i, v in zip(ids, z) if abs(v) >= 2.5 + 1e-6}
+    maybe = {i for i, v in zip(ids, z) if abs(abs(v) - 2.5) < 1e-6}
+    assert sure <= set(got) <= sure | maybe
+    assert sure, "the sample has trips far from the fitted line"
+    for i, r_, zv in zip(ids, resid, z):
+        if i in got:
+            assert math.isclose(got[i]["residual_gallons"], r_, rel_tol=1e-6, abs_tol=1e-6)
+            assert math.isclose(got[i]["z_score"], zv, rel_tol=1e-6, abs_tol=1e-6)
+    zs = [abs(r["z_score"]) for r in regression.trip_fuel_outliers(trips, z=2.5).collect()]
+    assert zs == sorted(zs, reverse=True)
