@@ -73,13 +73,16 @@ def data_quality_report(trips: DataFrame, delivery_events: DataFrame, safety_inc
         "incidents_orphan": F.sum(F.when(unknown_trip, F.col("__incidents"))),
     })
 
+    # Distinct rows with their copy counts, then per event id: its distinct
+    # versions and its extra copies; both repeat checks come from this one chain.
     copies = delivery_events.groupBy(*delivery_events.columns).agg(F.count(F.lit(1)).alias("__n"))
-    versions = copies.groupBy("event_id").agg(F.count(F.lit(1)).alias("__versions"))
-    repeat_checks = _checks_row(copies, {"events_repeated_rows": F.sum(F.col("__n") - 1)})
-    version_checks = _checks_row(versions, {"events_corrected_ids": F.count_if(F.col("__versions") > 1)})
+    versions = copies.groupBy("event_id").agg(F.count(F.lit(1)).alias("__versions"),
+                                              F.sum(F.col("__n") - 1).alias("__extra"))
+    repeat_checks = _checks_row(versions, {"events_repeated_rows": F.sum("__extra"),
+                                           "events_corrected_ids": F.count_if(F.col("__versions") > 1)})
 
     out = null_checks
-    for part in (driver_checks, link_checks, repeat_checks, version_checks):
+    for part in (driver_checks, link_checks, repeat_checks):
         out = out.unionByName(part)
     return out
 

@@ -45,3 +45,41 @@ def test_incidents_by_city_reads_incidents_alone(spark, data_root):
     t = load_fleet_tables(spark, f"{data_root}/sf0.001")
     plan = _plan(safety.incidents_by_city(t.safety_incidents))
     assert "Join" not in plan and "trips" not in plan
+
+
+def _scans(plan: str, table: str) -> int:
+    return plan.count(f"{table}.parquet]")
+
+
+def test_orphan_keeping_scorecard_reads_each_table_once_without_joins(spark, data_root):
+    t = load_fleet_tables(spark, f"{data_root}/sf0.001")
+    for df in (scorecards.company_monthly_scorecard(t.trips, t.delivery_events, t.safety_incidents),
+               scorecards.fleet_headline_kpis(t.trips, t.delivery_events, t.safety_incidents)):
+        plan = _plan(df)
+        assert "Join" not in plan
+        for table in ("trips", "delivery_events", "safety_incidents"):
+            assert _scans(plan, table) == 1, table
+
+
+def test_quality_report_counts_links_without_joins(spark, data_root):
+    from fleetpulse.plans import quality
+
+    t = load_fleet_tables(spark, f"{data_root}/sf0.001")
+    df = quality.data_quality_report(t.trips, t.delivery_events, t.safety_incidents, t.drivers)
+    df.collect()
+    plan = _plan(df).split("== Initial Plan ==")[0]
+    assert "== Final Plan ==" in plan and "Join" not in plan
+    # Once for the links per trip id, once for whole-row copies.
+    assert _scans(plan, "delivery_events") == 2
+
+
+def test_events_are_reduced_per_trip_before_meeting_trips(spark, data_root):
+    t = load_fleet_tables(spark, f"{data_root}/sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(on_time.on_time_company_monthly(t.trips, t.delivery_events))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    join = plan.index("SortMergeJoin")
+    # The events side of the join is a final aggregation over a map-side partial one.
+    assert "HashAggregate" in plan[join:] and "partial_sum" in plan[join:]
