@@ -3,7 +3,7 @@
 from fleetpulse.operators.facts import attach_facts
 from fleetpulse.operators.periods import month_year_kpi
 from fleetpulse.operators.ranking import appearance_counts, bottom_k_per_period, longest_monthly_streak
-from fleetpulse.operators.rollup import flag_rollup, ratio_of_sums
+from fleetpulse.operators.rollup import flag_rollup, keyed_union_rollup, ratio_of_sums
 from fleetpulse.operators.sessions import session_summaries
 from fleetpulse.operators.versions import distinct_rows, latest_version
 
@@ -14,6 +14,7 @@ __all__ = [
     "distinct_rows",
     "latest_version",
     "flag_rollup",
+    "keyed_union_rollup",
     "longest_monthly_streak",
     "month_year_kpi",
     "ratio_of_sums",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fleetpulse.functions.flags import known_count, true_count
 
@@ -34,3 +35,19 @@ def ratio_of_sums(df: DataFrame, keys: Sequence[Column | str],
     if ratios:
         out = out.withColumns(dict(ratios))
     return out
+
+
+def keyed_union_rollup(key: str, parts: Sequence[DataFrame], aggregates: Sequence[Column]) -> DataFrame:
+    """Rows of several tables unioned by column name and aggregated once per ``key``.
+
+    Every part has a ``key`` column; columns missing from a part are null on its
+    rows, so an aggregate over a column counts only the rows of the parts that
+    carry it. This replaces a chain of per-table aggregations and joins on the
+    key: every table is scanned once, the rows of all tables are combined on
+    each map task before one shuffle, and a hot or null key costs one row per
+    task and table. Null keys form one group, as in ``groupBy``.
+    """
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows.groupBy(F.col(key)).agg(*aggregates)

@@ -15,7 +15,7 @@ from fleetpulse.functions.dates import month_start
 from fleetpulse.functions.flags import true_count
 from fleetpulse.functions.ratios import exact_ratio, percent, share
 from fleetpulse.operators.facts import attach_facts
-from fleetpulse.operators.rollup import flag_rollup, ratio_of_sums
+from fleetpulse.operators.rollup import flag_rollup, keyed_union_rollup, ratio_of_sums
 
 
 def event_summary(delivery_events: DataFrame) -> DataFrame:
@@ -146,10 +146,7 @@ def _keyed_union_facts(trips: DataFrame, delivery_events: DataFrame | None,
         aggs += [F.sum(F.col(is_incident).cast("bigint")).alias("incidents"),
                  true_count("__at_fault").alias("at_fault"),
                  true_count("__preventable").alias("preventable")]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part, allowMissingColumns=True)
-    grouped = rows.groupBy("trip_id").agg(*aggs)
+    grouped = keyed_union_rollup("trip_id", parts, aggs)
     return grouped.select(F.when(F.col(is_trip).isNotNull(), F.col("trip_id")).alias("trip_id"),
                           *[c for c in grouped.columns if c not in ("trip_id", is_trip)])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.rollup import keyed_union_rollup
 from fleetpulse.sources.schemas import TABLE_KEYS
 
 
@@ -18,17 +19,11 @@ def _checks_row(df: DataFrame, counts: dict) -> DataFrame:
 def _keyed_counts(key: str, tables: dict) -> DataFrame:
     """Per value of ``key``: the number of rows carrying it in each of ``tables``.
 
-    ``tables`` maps a count name to a DataFrame with a ``key`` column. The rows
-    of all tables are unioned and grouped once by the key, combining on each map
-    task, so a hot or null key costs one row per task and table; a count is
-    null where the table has no row with that key.
+    ``tables`` maps a count name to a DataFrame with a ``key`` column; a count
+    is null where the table has no row with that key.
     """
-    parts = [df.select(F.col(key), *[F.lit(1 if n == name else None).cast("bigint").alias(n) for n in tables])
-             for name, df in tables.items()]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return rows.groupBy(key).agg(*[F.sum(n).alias(n) for n in tables])
+    parts = [df.select(F.col(key), F.lit(1).cast("bigint").alias(name)) for name, df in tables.items()]
+    return keyed_union_rollup(key, parts, [F.sum(n).alias(n) for n in tables])
 
 
 def data_quality_report(trips: DataFrame, delivery_events: DataFrame, safety_incidents: DataFrame,
