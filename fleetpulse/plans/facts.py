@@ -164,25 +164,6 @@ def facts_from_summaries(trips: DataFrame, summaries) -> DataFrame:
     return facts
 
 
-def orphan_rows(trips: DataFrame, summaries) -> DataFrame:
-    """Summary rows whose trip id is null or missing from ``trips``, with a null ``trip_id``.
-
-    Written as a left join and a null test rather than an anti join: Spark
-    pushes an anti join below the summary's aggregation, which would shuffle
-    every raw child row, while this form keeps the pre-aggregated summary and
-    lets its shuffle be reused from the main join.
-    """
-    known = trips.select(F.col("trip_id").alias("__known_trip"))
-    out = None
-    for summary in summaries:
-        orphans = (summary.join(known, summary["trip_id"] == known["__known_trip"], "left")
-                   .where(F.col("__known_trip").isNull())
-                   .drop("__known_trip")
-                   .withColumn("trip_id", F.lit(None).cast("bigint")))
-        out = orphans if out is None else out.unionByName(orphans, allowMissingColumns=True)
-    return out
-
-
 def kpi_sums() -> dict:
     """Additive per-group sums from which every headline ratio is derived."""
     return {

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetpulse.functions.dates import month_start
-from fleetpulse.plans.facts import event_summary, facts_from_summaries, incident_summary, orphan_rows
+from fleetpulse.operators.rollup import keyed_union_rollup
+from fleetpulse.plans.facts import event_summary, incident_summary
 from fleetpulse.plans.scorecards import company_kpis_from_facts, company_scorecard_columns
 from fleetpulse.sources.schemas import TRIPS_SCHEMA
 from fleetpulse.sources.store import TableStore
@@ -65,13 +66,23 @@ class CompanyScorecardMaintainer:
         """The stored scorecard, sorted by month with the null month first."""
         return self.store.read_latest("scorecard", SCORECARD_SCHEMA).orderBy("dispatch_month")
 
-    def _state(self):
-        trips = self.store.read_parts("trips", TRIPS_SCHEMA)
-        events = (self.store.read_parts("event_sums", EVENT_SUMS_SCHEMA).groupBy("trip_id")
-                  .agg(F.sum("on_time_flag").alias("on_time_flag"), F.sum("total_flag").alias("total_flag")))
-        incidents = (self.store.read_parts("incident_sums", INCIDENT_SUMS_SCHEMA).groupBy("trip_id")
-                     .agg(*[F.sum(c).alias(c) for c in ("incidents", "at_fault", "preventable")]))
-        return trips, events, incidents
+    def _facts(self) -> DataFrame:
+        """Per-trip facts over everything received, orphans included (with a null trip id).
+
+        Stored trips and the stored per-batch partial sums of events and
+        incidents are grouped once by trip id: partial sums of one trip simply
+        add up, and a trip id without a stored trip is an orphan.
+        """
+        trips = self.store.read_parts("trips", TRIPS_SCHEMA).select(*_TRIP_COLS)
+        event_sums = self.store.read_parts("event_sums", EVENT_SUMS_SCHEMA)
+        incident_sums = self.store.read_parts("incident_sums", INCIDENT_SUMS_SCHEMA)
+        sums = ("on_time_flag", "total_flag", "incidents", "at_fault", "preventable")
+        grouped = keyed_union_rollup(
+            "trip_id", [trips.withColumn("__is_trip", F.lit(1)), event_sums, incident_sums],
+            [*[F.max(c).alias(c) for c in _TRIP_COLS if c != "trip_id"], F.max("__is_trip").alias("__is_trip"),
+             *[F.sum(c).alias(c) for c in sums]])
+        return grouped.select(F.when(F.col("__is_trip").isNotNull(), F.col("trip_id")).alias("trip_id"),
+                              *[c for c in _TRIP_COLS if c != "trip_id"], *sums)
 
     def apply_batch(self, batch_id: str, trips: DataFrame, delivery_events: DataFrame,
                     safety_incidents: DataFrame) -> bool:
@@ -82,7 +93,7 @@ class CompanyScorecardMaintainer:
         self.store.append("event_sums", batch_id, event_summary(delivery_events))
         self.store.append("incident_sums", batch_id, incident_summary(safety_incidents))
 
-        all_trips, events, incidents = self._state()
+        all_trips = self.store.read_parts("trips", TRIPS_SCHEMA)
         touched_ids = (event_summary(delivery_events).select("trip_id")
                        .unionByName(incident_summary(safety_incidents).select("trip_id"))
                        .where(F.col("trip_id").isNotNull()).distinct())
@@ -99,11 +110,9 @@ class CompanyScorecardMaintainer:
             return df.join(F.broadcast(affected.select(F.col("dispatch_month").alias("__m"))),
                            col.eqNullSafe(F.col("__m")), "left_semi")
 
-        # Only trips of affected months are joined; orphans always belong to the null month.
-        scoped = in_affected(all_trips.select(*_TRIP_COLS), month_start("dispatch_date"))
-        facts = facts_from_summaries(scoped, [events, incidents])
-        orphans = orphan_rows(all_trips, [events, incidents])
-        fresh = (company_kpis_from_facts(facts.unionByName(orphans, allowMissingColumns=True), "month")
+        # Orphans have no dispatch date, so they always fall in the (affected) null month.
+        scoped = in_affected(self._facts(), month_start("dispatch_date"))
+        fresh = (company_kpis_from_facts(scoped, "month")
                  .select(*company_scorecard_columns("dispatch_month")))
         kept = self.store.read_latest("scorecard", SCORECARD_SCHEMA).join(
             F.broadcast(affected.select(F.col("dispatch_month").alias("__m"))),
