@@ -184,6 +184,10 @@ def on_time_company_monthly_stream(spark: SparkSession, source: str, trips: Data
     task, and only those rows meet the trips table, so a hot trip id costs one
     row per task; the batch's per-month counts are stored as changes and
     summed on reading, so no streaming state has to be kept.
+
+    For a large trips table pass trips read with ``sources.layout.load_bucketed``:
+    each batch then reads trips bucket by bucket and only the batch's per-trip
+    rows are shuffled, instead of the whole trips table once per batch.
     """
     sink = KeyedSink(TableStore(spark, work_dir), "on_time_company_monthly_counts", ["dispatch_month"],
                      MONTHLY_ON_TIME_COUNTS_SCHEMA, additive=True)
