@@ -31,3 +31,21 @@ def test_bucketed_tables_join_without_fact_shuffles(spark, data_root):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_monthly_stream_over_bucketed_trips(spark, data_root, tmp_path):
+    from fleetpulse.streaming import jobs as streams
+    from tests.event_files import land, split_by_arrival
+    from tests.oracle import assert_same_rows, duckdb_over
+
+    store_bucketed(spark, load_fleet_tables(spark, f"{data_root}/odd"), "fleet_bucketed_stream_test", buckets=4)
+    trips = load_bucketed(spark, "fleet_bucketed_stream_test").trips
+    arrivals = split_by_arrival(load_fleet_tables(spark, f"{data_root}/odd").delivery_events,
+                                str(tmp_path / "arrivals"), 3)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    land(arrivals, str(landing), 0)
+    got = streams.on_time_company_monthly_stream(spark, str(landing), trips, str(tmp_path / "work"),
+                                                 max_files_per_trigger=1)
+    expected = duckdb_over(f"{data_root}/odd").execute(streams.ON_TIME_COMPANY_MONTHLY_STREAM_SQL).fetchall()
+    assert_same_rows(got.collect(), expected)
