@@ -17,7 +17,11 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 TOP_CITIES = 10
 TOP_CITIES_TRACKED = 10_000
-MIN_CITY_SHARE = 0.01
+# A city is listed when its estimate reaches 1.5 % of the messages with a city:
+# the 1 % a listed city must truly hold plus the 0.5 % the estimates may be off
+# by, so an overestimate never lists a minor city, while every city holding 5 %
+# or more still clears the bar.
+LISTING_SHARE = 0.015
 
 
 def approx_distinct_trucks_drivers_monthly(trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -52,13 +56,14 @@ def approx_duration_quantiles_monthly(trips: DataFrame, accuracy: int = QUANTILE
 
 def approx_top_event_cities(delivery_events: DataFrame, top: int = TOP_CITIES,
                             tracked: int = TOP_CITIES_TRACKED,
-                            min_share: float = MIN_CITY_SHARE) -> DataFrame:
+                            min_share: float = LISTING_SHARE) -> DataFrame:
     """The heaviest event cities by message count, estimated with a frequent-items sketch.
 
     Cities compare exactly as stored; null cities are not counted. At most
     ``top`` cities are returned, and only those whose estimate reaches
     ``min_share`` of all messages with a city, so a long tail never fills the
-    list with minor cities.
+    list with minor cities. The sketch keeps its estimates well within 0.5 %
+    of the messages, the error the default ``min_share`` allows for.
     """
     sketch = (delivery_events.where(F.col("location_city").isNotNull())
               .agg(F.expr(f"approx_top_k(location_city, {int(top)}, {int(tracked)})").alias("__top"),
