@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.plans import fuel, on_time, safety, scorecards, utilization
+from fleetpulse.plans import fuel, on_time, scorecards, utilization
 from fleetpulse.sources.schemas import (
     DELIVERY_EVENTS_SCHEMA,
     DRIVERS_SCHEMA,
