@@ -83,3 +83,21 @@ def test_events_are_reduced_per_trip_before_meeting_trips(spark, data_root):
     join = plan.index("SortMergeJoin")
     # The events side of the join is a final aggregation over a map-side partial one.
     assert "HashAggregate" in plan[join:] and "partial_sum" in plan[join:]
+
+
+def test_on_time_reports_from_a_stored_summary_skip_the_events(spark, data_root, scratch_dir):
+    t = load_fleet_tables(spark, f"{data_root}/sf0.001")
+    path = f"{scratch_dir}/summary"
+    on_time.trip_event_summary(t.delivery_events).write.parquet(path)
+    stored = spark.read.parquet(path)
+    pairs = [
+        (on_time.on_time_company_monthly(t.trips, None, stored),
+         on_time.on_time_company_monthly(t.trips, t.delivery_events)),
+        (on_time.on_time_driver_monthly(t.trips, None, stored),
+         on_time.on_time_driver_monthly(t.trips, t.delivery_events)),
+        (on_time.on_time_driver_bottom5(t.trips, None, t.drivers, summary=stored),
+         on_time.on_time_driver_bottom5(t.trips, t.delivery_events, t.drivers)),
+    ]
+    for from_summary, from_events in pairs:
+        assert _scans(_plan(from_summary), "delivery_events") == 0
+        assert from_summary.collect() == from_events.collect()
