@@ -13,7 +13,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import ngram_join, packing, quality, sharding, token_counts
+from fleetpulse.llm import (
+    decontamination,
+    language_model,
+    ngram_join,
+    packing,
+    pseudonyms,
+    quality,
+    sharding,
+    token_counts,
+)
 from fleetpulse.session import shared_work_dir
 
 
@@ -35,6 +44,29 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
     return quality.quality_verdicts(read_documents(spark, location))
 
 
+def document_leaks(spark: SparkSession, location: str) -> DataFrame:
+    """Benchmark items inside documents; also reads ``benchmark.parquet``."""
+    return decontamination.benchmark_leaks(read_documents(spark, location), spark.read.parquet(f"{location}/benchmark.parquet"))
+
+
+def document_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Log probability of every document under a model learned from four fifths of them."""
+    return language_model.score_documents(read_documents(spark, location))
+
+
+def pseudonymized_documents(spark: SparkSession, location: str) -> DataFrame:
+    """All documents with personal data replaced.
+
+    The key comes from the setting ``spark.fleetpulse.pseudonym.key``. Without it a
+    fixed key is used, which keeps values linked but lets anyone undo the pseudonyms.
+    """
+    return pseudonyms.pseudonymize(read_documents(spark, location), pseudonym_key(spark))
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    return spark.conf.get("spark.fleetpulse.pseudonym.key", "not secret")
+
+
 def packed_documents(spark: SparkSession, location: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1024 tokens."""
     pieces = packing.token_pieces(read_documents(spark, location), tokenizer_file("byte_bpe_50k.json"))
