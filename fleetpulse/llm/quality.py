@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from fleetpulse.session import checkpoint_root
 
-SPACES = " \t\n\x0b\f\r"
 MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW = 20, 30, 8
 MIN_CHARS_COMPARED, MAX_CHAR_DISTANCE = 200, 0.3
 MIN_WORDS_COMPARED, MAX_WORD_DISTANCE, CHANCE = 100, 0.15, 1.5
@@ -44,7 +43,10 @@ def _words(text: Column) -> Column:
 
 
 def repeated_words(words: Column, width: int = WINDOW) -> Column:
-    """How many words lie in a run of ``width`` words that occurs twice or more in the array."""
+    """How many words lie in a run of ``width`` words that occurs twice or more in the array.
+
+    ``width`` is a power of two: hashes of runs are made from those of their halves.
+    """
     def covered(runs: Column) -> Column:
         ordered = F.sort_array(F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("at"))))
         same = lambda rows, row, i: F.coalesce(F.get(rows, i).run == row.run, F.lit(False))
@@ -55,13 +57,23 @@ def repeated_words(words: Column, width: int = WINDOW) -> Column:
             (state.total + at + width - F.greatest(state.upto, at)).alias("total"), (at + width).alias("upto")),
             lambda state: state.total)
 
-    def count(hashes: Column) -> Column:
-        last = F.size(hashes) - width
-        runs = F.when(last > 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(
-            *(F.get(hashes, i + k) for k in range(width)))))
-        return _once(runs, lambda r: F.when(F.size(F.array_distinct(r)) < F.size(r), covered(r)).otherwise(0))
+    def doubled(hashes: Column, span: int) -> Column:
+        """From hashes of ``span`` words each to whether and where runs of ``width`` words repeat."""
+        if span < width:
+            longer = F.transform(hashes, lambda run, i: F.xxhash64(run, F.get(hashes, i + span)))
+            return _once(longer, lambda runs: doubled(runs, 2 * span))
+        whole = F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - width + 1, F.lit(0)))
+        return _once(whole, lambda r: F.when(F.size(F.array_distinct(r)) < F.size(r), covered(r)).otherwise(0))
+
+    return _once(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: doubled(hashes, 1))
+
 
-    return F.coalesce(_once(F.transform(words, lambda w: F.xxhash64(w)), count), F.lit(0))
+def _char_classes(rest: Column, length: Column, word_chars: Column) -> Column:
+    """Characters of each class, given those that are neither small letters nor white space."""
+    count = lambda kind: (F.length(rest) - F.length(F.regexp_replace(rest, kind, ""))).cast("long")
+    counted = [count(kind) for kind in (r"\p{Lu}+", r"\p{Nd}+", r"[.,;:!?'\"()-]+", r"[\p{S}\p{P}&&[^.,;:!?'\"()-]]+")]
+    return _once(F.array(*counted), lambda c: F.concat(c, F.array(
+        length - word_chars, word_chars - F.aggregate(c, F.lit(0).cast("long"), lambda a, b: a + b))))
 
 
 def text_measures(documents: DataFrame) -> DataFrame:
@@ -77,24 +89,25 @@ def text_measures(documents: DataFrame) -> DataFrame:
     common = F.coalesce(lists[F.coalesce("lang", F.lit(""))], F.expr("cast(array() as array<string>)"))
     rows = documents.withColumn("measures", F.struct(text.alias("text"), common.alias("common")))
 
-    def measured(words: Column) -> Column:
+    def measured(words: Column, rest: Column) -> Column:
         text, length = F.col("measures.text"), F.length("measures.text").cast("long")
-        word_chars = F.length(F.translate(text, SPACES, "")).cast("long")
+        word_chars = F.length(F.array_join(words, "")).cast("long")
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-        counted = [F.regexp_count(text, F.lit(kind)).cast("long")
-                   for kind in (r"\p{Lu}", r"\p{Nd}", r"[.,;:!?'\"()-]", r"[\p{S}\p{P}&&[^.,;:!?'\"()-]]")]
-        known = F.filter(F.transform(words, lambda w: F.array_position(F.col("measures.common"), F.lower(w))), lambda at: at > 0)
+        known = F.filter(F.transform(words, lambda w: F.array_position(F.col("measures.common"), w)), lambda at: at > 0)
         hits = _once(known, lambda found: F.transform(F.sequence(F.lit(1), F.lit(N_COMMON)), lambda i: F.size(
             F.filter(found, lambda at: at == i)).cast("long")))
         return F.struct(
             F.size(words).cast("long").alias("n_words"), word_chars.alias("word_chars"),
-            F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+            (F.length(rest) - F.length(F.regexp_replace(rest, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
             _once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             repeated_words(words).cast("long").alias("n_repeat_words"),
-            F.array(*counted, length - word_chars, word_chars - sum(counted[1:], counted[0])).alias("char_classes"),
+            _char_classes(rest, length, word_chars).alias("char_classes"),
             _once(hits, lambda h: F.concat(h, F.array(F.size(words) - F.aggregate(
                 h, F.lit(0).cast("long"), lambda a, b: a + b)))).alias("common"))
-    return rows.withColumn("measures", _once(_words(F.col("measures.text")), measured))
+    # Most characters are small letters and white space; marks are counted in what is left.
+    rest = F.regexp_replace("measures.text", r"[\p{Ll}\s]+", "")
+    return rows.withColumn("measures", _once(F.struct(_words(F.col("measures.text")).alias("words"), rest.alias("rest")),
+                                             lambda found: measured(found.words, found.rest)))
 
 
 BASE_FAILED = (f"measures.n_words < {MIN_WORDS} "
