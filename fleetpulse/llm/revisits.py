@@ -87,6 +87,10 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     the later. Records without URL or time are left out; repeated revisits are each
     returned; an empty table gives an empty result.
     """
-    bodies = captures.where("kind = 'response'").select(F.col("record_id").alias("source_id"), "body")
-    return match_revisits(captures).join(bodies.dropDuplicates(["source_id"]), "source_id", "left").select(
+    bodies = (captures.where("kind = 'response'").select(F.col("record_id").alias("source_id"), "body")
+              .dropDuplicates(["source_id"]).withColumn("spread", F.lit(0).cast("long")))
+    # Revisits without a source would all meet in one task; their own ids spread them.
+    matched = match_revisits(captures).withColumn(
+        "spread", F.when(F.col("source_id").isNull(), F.xxhash64("record_id")).otherwise(0))
+    return matched.join(bodies, ["source_id", "spread"], "left").select(
         "record_id", "url", "captured_at", "outcome", "source_id", "headers", "body")
