@@ -66,7 +66,7 @@ def _prefixes(width: int, percent: int):
                     continue
                 sizes = np.array([len(s) for s in sets])
                 needed = sizes - _least_shared(sizes, percent) + 1
-                shown = np.minimum(sizes, needed + (needed + 1) // 2)
+                shown = np.minimum(sizes, needed + (needed + 3) // 4)
                 yield pa.record_batch([
                     pa.array(np.concatenate([s[:n] for s, n in zip(sets, shown, strict=True)]).view(np.int64)),
                     pa.array(np.repeat(np.array([_set_key(s) for s in sets], np.int64), shown)),
@@ -141,7 +141,7 @@ def _shared_prefixes(texts: DataFrame, classes: DataFrame, width: int, percent:
     rows = rows.checkpoint()
     holders = rows.groupBy("ngram").agg(F.count("*").alias("holders")).where("holders > 1")
     needed = F.expr(f"size - (size * {percent} + 99) div 100 + 1")
-    room = F.expr("least(size, needed + (needed + 1) div 2)")
+    room = F.expr("least(size, needed + (needed + 3) div 4)")
     own = Window.partitionBy("first_id")
     before = own.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     flag = F.col("costly").cast("long")

@@ -172,6 +172,11 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
 
 
 def good_documents(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that the rules keep, with their columns unchanged."""
-    verdicts = quality_verdicts(documents)
-    return documents.join(verdicts.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(documents.columns)
+    """The rows of ``documents`` that the rules keep, with their columns unchanged.
+
+    Texts are measured twice, for the references and for the verdicts, so that
+    they never have to be shuffled.
+    """
+    references = language_references(text_measures(documents.select("lang", "text")))
+    rows = documents.select(F.struct("*").alias("row"), "lang", "text")
+    return judged(text_measures(rows), references).where("kept").select("row.*")

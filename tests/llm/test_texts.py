@@ -109,3 +109,11 @@ def test_shards_are_even_and_grow_by_few_moves(spark, scratch_dir):
     moved = new.alias("n").join(old.alias("o"), "virtual_slot").where("n.shard != o.shard")
     assert moved.agg(F.sum("n.bytes")).first()[0] < 0.3 * sum(sizes.values())
     assert sharding.load_slot_map(spark, f"{scratch_dir}/map").agg(F.max("shard")).first()[0] == 4
+
+
+def test_kept_documents_have_their_columns_unchanged(spark):
+    table = documents(spark, odd_texts() + [prose(i, 200) for i in range(20)])
+    kept = {r.doc_id for r in quality.quality_verdicts(table).where("kept").collect()}
+    good = quality.good_documents(table)
+    assert good.columns == table.columns
+    assert {r.doc_id: r for r in good.collect()} == {r.doc_id: r for r in table.collect() if r.doc_id in kept}
