@@ -309,7 +309,7 @@ def load_safety_incidents(spark: SparkSession, location: str) -> DataFrame:
 
 
 def load_delivery_events(spark: SparkSession, location: str) -> DataFrame:
-    return ingest.load_delivery_events(spark, location, _store(spark, "fleet", location), batch="initial")
+    return ingest.load_delivery_events(spark, location, _store(spark, "fleet", location))
 
 
 def fleet_kpi_batch_run(spark: SparkSession, location: str) -> DataFrame:

@@ -9,6 +9,8 @@ million times is found without gathering its rows in one task.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,10 +71,39 @@ def load_safety_incidents(spark: SparkSession, source: str, store: TableStore,
     return _load_keyed(spark, source, "safety_incidents", store, fmt)
 
 
-def load_delivery_events(spark: SparkSession, source: str, store: TableStore, batch: str,
+def delivery_name(delivery: DataFrame) -> str:
+    """A name for the files that a DataFrame reads, from their paths, sizes and times."""
+    jvm, conf = delivery.sparkSession._jvm, delivery.sparkSession._jsc.hadoopConfiguration()
+    files = []
+    for name in sorted(delivery.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        files.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+
+
+def append_new_events(store: TableStore, name: str, part: str, events: DataFrame) -> None:
+    """Append distinct event messages as one part, without those that other parts hold.
+
+    A stored copy has the same ``received_at``, so only stored rows inside the
+    new rows' range of it are compared; that filter reaches the Parquet scan.
+    """
+    others = [p for p in store.committed_parts(name) if not p.endswith(f"/part={part}")]
+    if others:
+        low, high = events.agg(F.min("received_at"), F.max("received_at")).first()
+        stored = (store.spark.read.schema(DELIVERY_EVENTS_SCHEMA).parquet(*others)
+                  .where(F.col("received_at").between(low, high)))
+        events = events.join(stored, [events[c].eqNullSafe(stored[c]) for c in events.columns], "left_anti")
+    store.append(name, part, events)
+
+
+def load_delivery_events(spark: SparkSession, source: str, store: TableStore, batch: str | None = None,
                          fmt: str = "parquet") -> DataFrame:
     """Append the distinct good event messages of one delivery (``batch``) to the events table.
 
+    Without a name, a delivery is named after its files, so new files at the same
+    place are a new delivery and the same files are the same one.
+
     Rows without ``event_id`` or ``received_at`` are quarantined. Exact copies
     collapse to one row; corrections (rows differing in any column) are all
     kept. Rows already stored by earlier batches are not appended again, and
@@ -80,21 +111,12 @@ def load_delivery_events(spark: SparkSession, source: str, store: TableStore, ba
     neither loses nor doubles rows. Returns the whole stored events table.
     """
     raw = read_table(spark, source, "delivery_events", fmt)
+    batch = batch or delivery_name(raw)
     valid = F.col("event_id").isNotNull() & F.col("received_at").isNotNull()
     bad = raw.where(~valid).withColumn("reason", F.lit("missing_event_id_or_received_at"))
     good = distinct_rows(raw.where(valid))
-    earlier = [p for p in store.committed_parts("delivery_events") if not p.endswith(f"/part={batch}")]
-    if earlier:
-        # A stored copy has the same received_at, so only stored rows inside this
-        # delivery's received_at range are compared; the range filter reaches the
-        # Parquet scan and skips row groups of older deliveries.
-        lo, hi = good.agg(F.min("received_at"), F.max("received_at")).first()
-        stored = (spark.read.schema(DELIVERY_EVENTS_SCHEMA).parquet(*earlier)
-                  .where(F.col("received_at").between(lo, hi)))
-        cond = [good[c].eqNullSafe(stored[c]) for c in good.columns]
-        good = good.join(stored, cond, "left_anti")
     store.append("delivery_events" + QUARANTINE_SUFFIX, batch, bad)
-    store.append("delivery_events", batch, good)
+    append_new_events(store, "delivery_events", batch, good)
     return store.read_parts("delivery_events", DELIVERY_EVENTS_SCHEMA)
 
 

@@ -52,9 +52,6 @@ class TableStore:
                     out.append(child.toString())
         return sorted(out)
 
-    def exists(self, name: str) -> bool:
-        return bool(self.committed_parts(name))
-
     def replace(self, name: str, df: DataFrame, tag: str = "") -> str:
         """Store ``df`` as the newest version of ``name``; returns its path.
 
@@ -85,6 +82,10 @@ class TableStore:
     def has_part(self, name: str, part: str) -> bool:
         return any(p.endswith(f"/part={part}") for p in self.committed_parts(name))
 
+    def read_part(self, name: str, part: str, schema: T.StructType) -> DataFrame:
+        """One part of an appended table."""
+        return self.spark.read.schema(schema).parquet(self._path(name, f"part={part}"))
+
     def read_latest(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The newest committed version of a replaced table."""
         parts = [p for p in self.committed_parts(name) if p.rsplit("/", 1)[-1].startswith("v=")]

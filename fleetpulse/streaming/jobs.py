@@ -2,9 +2,8 @@
 
 Every job reads event files as they land (a folder or a glob of Parquet files,
 read in arrival order), keeps its progress and state in a checkpoint folder,
-and maintains a sink table under ``work_dir``. Sinks are exactly once: either
-Spark's file sink with its commit log, or a ``KeyedSink`` whose parts are named
-by batch id. Each function runs the stream over everything available, waits
+and maintains a sink table under ``work_dir``. Sinks are exactly once: their
+parts are named by batch id, and a replayed batch replaces its own part. Each function runs the stream over everything available, waits
 for it, and returns the sink table; calling it again later processes only the
 files that arrived since.
 """
@@ -15,25 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpulse.functions.dates import month_start, utc_day
+from fleetpulse.functions.dates import month_start, utc_day, utc_hour_start
 from fleetpulse.functions.ratios import percent
-from fleetpulse.operators.versions import latest_version
+from fleetpulse.operators.versions import distinct_rows, latest_version
 from fleetpulse.plans.facts import event_summary
+from fleetpulse.sources.ingest import append_new_events
 from fleetpulse.sources.schemas import DELIVERY_EVENTS_SCHEMA
 from fleetpulse.sources.store import TableStore
 from fleetpulse.streaming.sinks import KeyedSink, event_stream, run_available
 
-# Event messages that agree in event_id and received_at are copies of one message,
-# so these two columns identify a distinct row; repeat-detection state is keyed on
-# them rather than on whole rows, which keeps each state entry to two numbers.
-MESSAGE_KEY = ["event_id", "received_at"]
-
-# Messages arrive in received_at order, so a short delay on received_at is enough
-# to drop repeat-detection state once no copy can still arrive.
-ARRIVAL_DELAY = "1 day"
-# The hourly city report uses rows received at most 48 hours after the event; the
-# extra day tolerates senders whose event clocks run ahead of the receiver.
-EVENT_TIME_DELAY = "72 hours"
+# The hourly city report uses rows received at most 48 hours after the event.
 LATE_FOR_WINDOW_HOURS = 48
 LATE_FOR_MONITOR_HOURS = 6
 
@@ -46,11 +36,9 @@ SUMMARY_SCHEMA = T.StructType([
 CITY_HOURLY_SCHEMA = T.StructType([
     T.StructField("location_city", T.StringType()),
     T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()),
     T.StructField("messages", T.LongType()),
     T.StructField("on_time", T.LongType()),
     T.StructField("flagged", T.LongType()),
-    T.StructField("on_time_rate", T.DoubleType()),
 ])
 
 LATE_MONITOR_SCHEMA = T.StructType([
@@ -94,18 +82,18 @@ def delivery_events_dedup_stream(spark: SparkSession, source: str, work_dir: str
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Append every distinct event message to a clean table, dropping exact re-deliveries.
 
-    Copies are identical in all columns and share ``event_id`` and
-    ``received_at``, so the repeat-detection state is keyed on that pair and
-    expires once the arrival watermark passes its ``received_at``; every
-    correction (another ``received_at``) passes. Spark's file sink commits each
-    batch once.
+    Each batch appends its distinct rows that no other batch has stored, so a
+    copy is found however late it arrives, and no row is dropped for arriving
+    out of order. A replayed batch replaces its own part.
     """
-    path = f"{work_dir.rstrip('/')}/delivery_events_clean"
+    store = TableStore(spark, work_dir)
     events = event_stream(spark, source, DELIVERY_EVENTS_SCHEMA, max_files_per_trigger)
-    clean = events.withWatermark("received_at", ARRIVAL_DELAY).dropDuplicates(MESSAGE_KEY)
-    writer = clean.writeStream.format("parquet").option("path", path).outputMode("append")
-    run_available(writer, _checkpoint(work_dir, "delivery_events_clean"))
-    return spark.read.schema(DELIVERY_EVENTS_SCHEMA).parquet(path)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_new_events(store, "delivery_events_clean_parts", f"{batch_id:012d}", distinct_rows(batch))
+
+    run_available(events.writeStream.foreachBatch(append), _checkpoint(work_dir, "delivery_events_clean_parts"))
+    return store.read_parts("delivery_events_clean_parts", DELIVERY_EVENTS_SCHEMA)
 
 
 def delivery_events_latest_stream(spark: SparkSession, source: str, work_dir: str,
@@ -131,46 +119,51 @@ def on_time_city_hourly_stream(spark: SparkSession, source: str, work_dir: str,
     """Hourly on-time counts per event city, in one-hour windows of when the event happened.
 
     Messages received more than 48 hours after the event are left out, exact
-    repeats count once, and corrections count as separate messages. Windows
-    are upserted as they change; their state is dropped once the event-time
-    watermark has passed them.
+    repeats count once, and corrections count as separate messages. Each batch
+    stores the messages that are new and adds their counts, so neither the order
+    of arrival nor a sender's wrong clock makes other messages late.
     """
-    sink = KeyedSink(TableStore(spark, work_dir), "on_time_city_hourly",
-                     ["location_city", "window_start"], CITY_HOURLY_SCHEMA)
+    store = TableStore(spark, work_dir)
+    sink = KeyedSink(store, "on_time_city_hourly_counts", ["location_city", "window_start"], CITY_HOURLY_SCHEMA,
+                     additive=True)
     events = event_stream(spark, source, DELIVERY_EVENTS_SCHEMA, max_files_per_trigger)
     used = events.where(F.col("location_city").isNotNull() & F.col("actual_time").isNotNull()
                         & (_lateness_micros() <= F.lit(LATE_FOR_WINDOW_HOURS * 3_600_000_000)))
-    distinct = used.withWatermark("actual_time", EVENT_TIME_DELAY).dropDuplicates(MESSAGE_KEY + ["actual_time"])
-    hourly = (distinct.groupBy("location_city", F.window("actual_time", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("messages"),
-                   F.count_if(F.col("on_time_flag")).alias("on_time"),
-                   F.count("on_time_flag").alias("flagged"))
-              .select("location_city", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "messages", "on_time", "flagged",
-                      percent("on_time", "flagged").alias("on_time_rate")))
-    writer = hourly.writeStream.outputMode("update").foreachBatch(sink.write_batch)
-    run_available(writer, _checkpoint(work_dir, "on_time_city_hourly"))
-    return sink.read()
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        part = f"{batch_id:012d}"
+        append_new_events(store, "on_time_city_hourly_messages", part, distinct_rows(batch))
+        new = store.read_part("on_time_city_hourly_messages", part, DELIVERY_EVENTS_SCHEMA)
+        sink.write_batch(new.groupBy("location_city", utc_hour_start("actual_time").alias("window_start"))
+                         .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("on_time_flag")).alias("on_time"),
+                              F.count("on_time_flag").alias("flagged")), batch_id)
+
+    run_available(used.writeStream.foreachBatch(add_batch), _checkpoint(work_dir, "on_time_city_hourly_counts"))
+    return sink.read().select("location_city", "window_start",
+                              (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                              "messages", "on_time", "flagged", percent("on_time", "flagged").alias("on_time_rate"))
 
 
 def late_event_monitor_stream(spark: SparkSession, source: str, work_dir: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per UTC day of receipt: messages, messages more than 6 hours late, and the worst lateness."""
-    sink = KeyedSink(TableStore(spark, work_dir), "late_event_monitor", ["received_day"],
-                     LATE_MONITOR_SCHEMA)
+    """Per UTC day of receipt: messages, messages more than 6 hours late, and the worst lateness.
+
+    Each batch adds its own counts to the stored ones, so every message counts,
+    in whatever order the files arrive.
+    """
+    sink = KeyedSink(TableStore(spark, work_dir), "late_event_monitor_counts", ["received_day"],
+                     LATE_MONITOR_SCHEMA, additive=True, maxima=["max_lateness_minutes"])
     events = event_stream(spark, source, DELIVERY_EVENTS_SCHEMA, max_files_per_trigger)
     late = F.col("actual_time").isNotNull() & (
         _lateness_micros() > F.lit(LATE_FOR_MONITOR_HOURS * 3_600_000_000))
     minutes = F.floor(_lateness_micros() / F.lit(60_000_000)).cast("bigint")
-    daily = (events.withWatermark("received_at", ARRIVAL_DELAY)
-             .groupBy(F.window("received_at", "1 day").alias("w"))
-             .agg(F.count(F.lit(1)).alias("messages"),
-                  F.count_if(late).alias("late_messages"),
-                  F.max(minutes).alias("max_lateness_minutes"))
-             .select(utc_day("w.start").alias("received_day"), "messages", "late_messages",
-                     "max_lateness_minutes"))
-    writer = daily.writeStream.outputMode("update").foreachBatch(sink.write_batch)
-    run_available(writer, _checkpoint(work_dir, "late_event_monitor"))
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        sink.write_batch(batch.groupBy(utc_day("received_at").alias("received_day"))
+                         .agg(F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late_messages"),
+                              F.max(minutes).alias("max_lateness_minutes")), batch_id)
+
+    run_available(events.writeStream.foreachBatch(add_batch), _checkpoint(work_dir, "late_event_monitor_counts"))
     return sink.read().orderBy("received_day")
 
 

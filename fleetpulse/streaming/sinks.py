@@ -30,14 +30,17 @@ class KeyedSink:
     """Upserts micro-batch rows into table ``name`` of ``store`` by ``keys``.
 
     With ``additive=True`` every value column holds a per-batch change (a
-    count or a sum) and the table holds, per key, the sum of all batches.
+    count or a sum) and the table holds, per key, the sum of all batches, or the
+    greatest value for the columns in ``maxima``.
     """
 
     def __init__(self, store: TableStore, name: str, keys: Sequence[str], schema: T.StructType,
-                 order: str | None = None, compact_every: int = 50, additive: bool = False):
+                 order: str | None = None, compact_every: int = 50, additive: bool = False,
+                 maxima: Sequence[str] = ()):
         if additive and order:
             raise ValueError("an additive sink sums its batches and takes no ordering column")
         self.additive = additive
+        self.maxima = {BATCH_COL, *maxima}
         self.store = store
         self.name = name
         self.keys = list(keys)
@@ -75,7 +78,7 @@ class KeyedSink:
         values = [f.name for f in self.stored_schema.fields if f.name not in self.keys]
         if self.additive:
             sums = stored.groupBy(*self.keys).agg(
-                *[(F.max if v == BATCH_COL else F.sum)(v).alias(v) for v in values])
+                *[(F.max if v in self.maxima else F.sum)(v).alias(v) for v in values])
             return sums.select(*[f.name for f in self.stored_schema.fields]), last
         leading = [self.order, BATCH_COL] if self.order else [BATCH_COL]
         # The greatest struct leads with the ordering column (if any), then the batch id.
