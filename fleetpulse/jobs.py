@@ -8,6 +8,8 @@ DataFrames; the caller decides whether to show, collect or write them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.plans import (
@@ -15,6 +17,7 @@ from fleetpulse.plans import (
     batch,
     events,
     fuel,
+    incremental,
     listings,
     on_time,
     pools,
@@ -27,6 +30,8 @@ from fleetpulse.plans import (
 )
 from fleetpulse.session import checkpoint_root, shared_work_dir, source_tag
 from fleetpulse.sources import ingest
+from fleetpulse.sources.current import LatestRows
+from fleetpulse.sources.schemas import DELIVERY_EVENTS_SCHEMA
 from fleetpulse.sources.store import TableStore
 from fleetpulse.sources.tables import load_fleet_tables, read_table
 from fleetpulse.streaming import jobs as streams
@@ -219,7 +224,21 @@ def trip_status_monthly(spark: SparkSession, location: str) -> DataFrame:
 
 
 def delivery_events_upsert(spark: SparkSession, location: str) -> DataFrame:
-    return events.delivery_events_upsert(read_table(spark, location, "delivery_events"))
+    """Merge the events at ``location`` into the stored table of current events and return that table."""
+    delivery = read_table(spark, location, "delivery_events")
+    current = _current_events(_store(spark, "current_events", location))
+    current.merge(ingest.delivery_name(delivery), delivery)
+    return current.read()
+
+
+def _current_events(store: TableStore) -> LatestRows:
+    return LatestRows(store, "delivery_events", "event_id", "received_at", DELIVERY_EVENTS_SCHEMA)
+
+
+def delivery_events_store_cleanup(spark: SparkSession, location: str) -> DataFrame:
+    """Store the events month by month in a new table, clean it up and count its rows per month of receipt."""
+    store = TableStore(spark, shared_work_dir(spark, "tables", "monthly_events", uuid.uuid4().hex))
+    return events.delivery_events_store_cleanup(read_table(spark, location, "delivery_events"), _current_events(store))
 
 
 def data_quality_report(spark: SparkSession, location: str) -> DataFrame:
@@ -316,6 +335,14 @@ def fleet_kpi_batch_run(spark: SparkSession, location: str) -> DataFrame:
     return batch.fleet_kpi_batch_run(spark, location, _store(spark, "reports", location))
 
 
+def company_monthly_scorecard_incremental(spark: SparkSession, location: str) -> DataFrame:
+    """Bring the stored monthly scorecard up to date with the tables at ``location`` and return it."""
+    t = _tables(spark, location)
+    maintainer = incremental.CompanyScorecardMaintainer(spark, _store(spark, "scorecard", location))
+    incremental.apply_changed_years(maintainer, t.trips, t.delivery_events, t.safety_incidents)
+    return maintainer.current()
+
+
 def driver_truck_pools(spark: SparkSession, location: str) -> DataFrame:
     checkpoint_root(spark)
     return pools.driver_truck_pools(read_table(spark, location, "trips"))
@@ -341,4 +368,5 @@ def on_time_forecast(spark: SparkSession, location: str) -> DataFrame:
 def incident_risk_model(spark: SparkSession, location: str) -> DataFrame:
     checkpoint_root(spark)
     t = _tables(spark, location)
-    return workforce.incident_risk_model(t.trips, t.delivery_events, t.safety_incidents, t.drivers)
+    return workforce.incident_risk_model(t.trips, t.delivery_events, t.safety_incidents, t.drivers,
+                                         read_table(spark, location, "routes"), read_table(spark, location, "trip_routes"))

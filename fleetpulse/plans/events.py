@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.dates import month_start
+from fleetpulse.functions.dates import month_start, utc_day
 from fleetpulse.functions.flags import flag_as_int
 from fleetpulse.functions.ratios import percent
 from fleetpulse.functions.text import folded_key
 from fleetpulse.operators.sessions import session_summaries
 from fleetpulse.operators.versions import latest_version
+from fleetpulse.sources.current import LatestRows
 
 LATE_AFTER_HOURS = 48
 SESSION_GAP_HOURS = 4
@@ -32,6 +35,34 @@ def delivery_events_upsert(delivery_events: DataFrame) -> DataFrame:
     return latest_version(delivery_events, "event_id", "received_at")
 
 
+def delivery_events_store_cleanup(delivery_events: DataFrame, current: LatestRows) -> DataFrame:
+    """Events and on-time events per month of receipt, read from a stored table after its clean-up.
+
+    The events are merged into ``current`` in one delivery per calendar month of
+    ``received_at`` (UTC). The clean-up then removes the older versions and merged
+    parts that this leaves in storage.
+    """
+    month = month_start(utc_day("received_at")).alias("received_month")
+    for row in delivery_events.select(month).distinct().collect():  # one row per calendar month
+        first = row.received_month
+        following = (first.replace(day=28) + timedelta(days=4)).replace(day=1)
+        start, end = (datetime.combine(d, time(), UTC) for d in (first, following))
+        current.merge(f"{first:%Y-%m}", delivery_events.where((F.col("received_at") >= start) & (F.col("received_at") < end)))
+    current.clean_up()
+    return (current.read().groupBy(month)
+            .agg(F.count(F.lit(1)).alias("events"), F.count_if("on_time_flag").alias("on_time"))
+            .orderBy("received_month"))
+
+
+DELIVERY_EVENTS_STORE_CLEANUP_SQL = """
+SELECT CAST(date_trunc('month', received_at) AS DATE) AS received_month,
+       COUNT(*) AS events, COUNT(*) FILTER (WHERE on_time_flag) AS on_time
+FROM (SELECT * FROM delivery_events
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY received_at DESC) = 1)
+GROUP BY 1 ORDER BY 1
+"""
+
+
 def on_time_late_row_impact(trips: DataFrame, delivery_events: DataFrame,
                             late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Per dispatch month, the company on-time rate with and without late-arriving messages.

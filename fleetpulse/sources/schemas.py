@@ -1,4 +1,4 @@
-"""Declared schemas of the four fleet tables.
+"""Declared schemas of the fleet tables.
 
 Tables are always read with these schemas, never inferred. Ids are 64-bit
 integers, flags are booleans, hours, miles, gallons and money are
@@ -56,11 +56,28 @@ DRIVERS_SCHEMA = T.StructType([
     T.StructField("home_city", T.StringType()),
 ])
 
+ROUTES_SCHEMA = T.StructType([
+    T.StructField("route_id", T.LongType()),
+    T.StructField("origin_city", T.StringType()),
+    T.StructField("destination_city", T.StringType()),
+    T.StructField("typical_distance_miles", MEASURE),
+    T.StructField("planned_transit_hours", MEASURE),
+    T.StructField("terrain", T.StringType()),
+    T.StructField("time_critical", T.BooleanType()),
+])
+
+TRIP_ROUTES_SCHEMA = T.StructType([
+    T.StructField("trip_id", T.LongType()),
+    T.StructField("route_id", T.LongType()),
+])
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "trips": TRIPS_SCHEMA,
     "delivery_events": DELIVERY_EVENTS_SCHEMA,
     "safety_incidents": SAFETY_INCIDENTS_SCHEMA,
     "drivers": DRIVERS_SCHEMA,
+    "routes": ROUTES_SCHEMA,
+    "trip_routes": TRIP_ROUTES_SCHEMA,
 }
 
 # The key column of each table whose key must be unique and never null.

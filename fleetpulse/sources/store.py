@@ -9,8 +9,8 @@ so readers take committed parts only and a stopped write is never seen.
 * ``append`` adds a part named by the caller (a batch id); writing the same
   part again replaces it, which makes a retried batch idempotent.
 
-Nothing is ever deleted: older versions are left for the user's retention
-policy.
+``discard`` deletes parts and versions that the same store object wrote; what
+earlier runs left is for the user's retention policy.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, set[str]] = {}
 
     def _path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -61,10 +62,25 @@ class TableStore:
         version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         if tag:
             version += f"-{tag}"
-        path = self._path(name, version)
+        return self._write(name, version, df)
+
+    def _write(self, name: str, folder: str, df: DataFrame) -> str:
+        path = self._path(name, folder)
         df.write.mode("overwrite").parquet(path)
+        self._written.setdefault(name, set()).add(path)
         return path
 
+    def written(self, name: str) -> set[str]:
+        """Parts and versions of ``name`` that this object wrote and has not discarded."""
+        return set(self._written.get(name, ()))
+
+    def discard(self, name: str, paths: set[str]) -> None:
+        """Delete those of ``paths`` that this object wrote for ``name``; any other path stays."""
+        for path in paths & self.written(name):
+            p, fs = self._fs(path)
+            fs.delete(p, True)
+            self._written[name].remove(path)
+
     def latest_version(self, name: str) -> tuple[str, str] | None:
         """(path, tag) of the newest committed version of ``name``, or None."""
         parts = [p for p in self.committed_parts(name) if p.rsplit("/", 1)[-1].startswith("v=")]
@@ -75,9 +91,7 @@ class TableStore:
 
     def append(self, name: str, part: str, df: DataFrame) -> str:
         """Store ``df`` as part ``part`` of ``name``, replacing an earlier write of that part."""
-        path = self._path(name, f"part={part}")
-        df.write.mode("overwrite").parquet(path)
-        return path
+        return self._write(name, f"part={part}", df)
 
     def has_part(self, name: str, part: str) -> bool:
         return any(p.endswith(f"/part={part}") for p in self.committed_parts(name))
