@@ -11,12 +11,13 @@ Everything here is built-in column functions; a document is one row throughout.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.session import checkpoint_root
+from fleetpulse.session import checkpoint_root, shared_work_dir
 
 MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW = 20, 30, 8
 MIN_CHARS_COMPARED, MAX_CHAR_DISTANCE = 200, 0.3
@@ -174,9 +175,12 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
 def good_documents(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that the rules keep, with their columns unchanged.
 
-    Texts are measured twice, for the references and for the verdicts, so that
-    they never have to be shuffled.
+    Texts are measured once and stored with their measures in the shared folder, as
+    the references need all of them; they are never shuffled.
     """
-    references = language_references(text_measures(documents.select("lang", "text")))
+    spark = documents.sparkSession
+    folder = shared_work_dir(spark, "measured_documents", uuid.uuid4().hex)
     rows = documents.select(F.struct("*").alias("row"), "lang", "text")
-    return judged(text_measures(rows), references).where("kept").select("row.*")
+    text_measures(rows).select("row", "lang", "measures").write.parquet(folder)
+    measured = spark.read.parquet(folder)
+    return judged(measured, language_references(measured)).where("kept").select("row.*")
