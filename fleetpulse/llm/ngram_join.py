@@ -31,6 +31,8 @@ from fleetpulse.session import checkpoint_root
 
 COSTLY = 16
 """An n-gram that more distinct prefixes than this hold makes no pairs by itself."""
+ROWS_AT_ONCE = 250
+"""Texts that a task holds as words at a time."""
 BLOCK_NGRAMS = 1 << 20
 """Blocks of a large group hold about this many n-grams, or one set if it is larger."""
 
@@ -50,18 +52,20 @@ def _set_key(shingles: np.ndarray) -> int:
 def _signatures(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch.column("text").to_pylist(), width)
-            yield pa.record_batch([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                                   pa.array([_set_key(s) for s in sets], pa.int64())],
-                                  ["doc_id", "size", "set_key"])
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                sets = shingle_sets(part.column("text").to_pylist(), width)
+                yield pa.record_batch([part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                                       pa.array([_set_key(s) for s in sets], pa.int64())],
+                                      ["doc_id", "size", "set_key"])
     return run
 
 
 def _prefixes(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                sets = [s for s in shingle_sets(batch.column("text").slice(start, 500).to_pylist(), width) if len(s)]
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                sets = [s for s in shingle_sets(batch.column("text").slice(start, ROWS_AT_ONCE).to_pylist(), width) if len(s)]
                 if not sets:
                     continue
                 sizes = np.array([len(s) for s in sets])
@@ -78,8 +82,8 @@ def _prefixes(width: int, percent: int):
 def _packed_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
                 sets = shingle_sets(part.column("text").to_pylist(), width)
                 yield pa.record_batch([part.column("doc_id"),
                                        pa.array([s.tobytes() for s in sets], pa.large_binary())

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 1 << 64)
@@ -70,7 +70,7 @@ def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts in order, and where each text's words begin and end.
 
     The words of text ``i`` are ``hashes[bounds[i]:bounds[i + 1]]``. A null text
-    has no words. Texts are worked through in pieces of about a megabyte, so the
+    has no words. Texts are worked through in pieces of ``PIECE_BYTES``, so the
     memory beyond the result does not grow with the texts.
     """
     hashes, counts, waiting, size = [], np.zeros(len(texts) + 1, np.int64), [], 0
