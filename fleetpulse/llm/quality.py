@@ -175,12 +175,17 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
 def good_documents(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that the rules keep, with their columns unchanged.
 
-    Texts are measured once and stored with their measures in the shared folder, as
-    the references need all of them; they are never shuffled.
+    A verdict depends on language and text alone. So only the measures and a digest
+    of both are stored in the shared folder, and rows are dropped by the digests of
+    rejected texts. Spark broadcasts these where they are few and shuffles otherwise.
     """
     spark = documents.sparkSession
-    folder = shared_work_dir(spark, "measured_documents", uuid.uuid4().hex)
-    rows = documents.select(F.struct("*").alias("row"), "lang", "text")
-    text_measures(rows).select("row", "lang", "measures").write.parquet(folder)
-    measured = spark.read.parquet(folder)
-    return judged(measured, language_references(measured)).where("kept").select("row.*")
+    folder = shared_work_dir(spark, "text_measures", uuid.uuid4().hex)
+    digest = (F.xxhash64("lang", "text"), F.crc32(F.coalesce("text", F.lit(""))))
+    rows = documents.select("lang", "text", digest[0].alias("digest"), digest[1].alias("checksum"))
+    text_measures(rows).select("lang", "digest", "checksum", "measures").write.parquet(f"{folder}/measures")
+    measured = spark.read.parquet(f"{folder}/measures")
+    (judged(measured, language_references(measured)).where("not kept").select("digest", "checksum").distinct()
+     .write.parquet(f"{folder}/rejected"))
+    rejected = spark.read.parquet(f"{folder}/rejected")
+    return documents.join(rejected, (digest[0] == rejected.digest) & (digest[1] == rejected.checksum), "left_anti")
