@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.dates import month_start, year_start, years_crossed
@@ -100,8 +100,7 @@ def company_kpi_month_over_month(trips: DataFrame, delivery_events: DataFrame) -
 
     Only dated trips and their own events count. A change is null when the
     previous calendar month has no row or either value is null; gaps are not
-    bridged. The previous month is found with an equi-join on the month, so no
-    window has to hold every month in one task.
+    bridged. One task holds the monthly rows, one per calendar month.
     """
     facts = trip_facts(trips.where(F.col("dispatch_date").isNotNull()).select(*_TRIP_COLS),
                        delivery_events)
@@ -110,16 +109,12 @@ def company_kpi_month_over_month(trips: DataFrame, delivery_events: DataFrame) -
     monthly = (facts.groupBy(month_start("dispatch_date").alias("dispatch_month"))
                .agg(*[e.alias(n) for n, e in sums.items()])
                .select("dispatch_month", *[e.alias(n) for n, e in kpi_ratios().items()]))
-    prev = monthly.select(F.add_months("dispatch_month", 1).alias("__next"),
-                          *[F.col(n).alias("__prev_" + n) for n in ("on_time_rate", "time_utilization", "mpg")])
-    joined = monthly.join(prev, monthly["dispatch_month"] == prev["__next"], "left")
-    return joined.select(
-        "dispatch_month",
-        "on_time_rate", (F.col("on_time_rate") - F.col("__prev_on_time_rate")).alias("on_time_rate_change"),
-        "time_utilization",
-        (F.col("time_utilization") - F.col("__prev_time_utilization")).alias("time_utilization_change"),
-        "mpg", (F.col("mpg") - F.col("__prev_mpg")).alias("mpg_change"),
-    ).orderBy("dispatch_month")
+    earlier = lambda name: F.lag(name).over(Window.orderBy("dispatch_month"))
+    adjoins = F.add_months(earlier("dispatch_month"), 1) == F.col("dispatch_month")
+    change = lambda name: F.when(adjoins, F.col(name) - earlier(name)).alias(f"{name}_change")
+    return monthly.select(
+        "dispatch_month", "on_time_rate", change("on_time_rate"), "time_utilization", change("time_utilization"),
+        "mpg", change("mpg")).orderBy("dispatch_month")
 
 
 def _driver_kpis(trips: DataFrame, delivery_events: DataFrame, safety_incidents: DataFrame,
