@@ -101,3 +101,16 @@ def test_on_time_reports_from_a_stored_summary_skip_the_events(spark, data_root,
     for from_summary, from_events in pairs:
         assert _scans(_plan(from_summary), "delivery_events") == 0
         assert from_summary.collect() == from_events.collect()
+
+
+def test_month_over_month_reads_each_table_once(spark, data_root):
+    t = load_fleet_tables(spark, f"{data_root}/sf0.001")
+    plan = _plan(scorecards.company_kpi_month_over_month(t.trips, t.delivery_events))
+    assert _scans(plan, "trips") == 1 and _scans(plan, "delivery_events") == 1
+
+
+def test_incidents_are_summed_per_trip_before_meeting_trips(spark, data_root):
+    t = load_fleet_tables(spark, f"{data_root}/sf0.001")
+    for report in (safety.incident_costs_monthly, safety.incident_type_breakdown):
+        plan = _plan(report(t.trips, t.safety_incidents))
+        assert "partial_count" in plan[plan.index("Join"):]
