@@ -29,10 +29,13 @@ PATTERNS = {
     "date": r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "credential": (r"(?<!\w)(?:(?i:password|passwd|pwd|token|secret|api[_-]?key)[\x22']?\s{0,3}[=:]\s{0,3}[\x22']?"
                    r"[\w+/.~-]{6,}+|AKIA[0-9A-Z]{16}(?!\w))"),
 }
+_GROUP = r"\d++(?!\w|-(?!\d))"
+_OTHER = "|".join(PATTERNS[kind] for kind in ("email", "ip", "date", "phone", "ssn"))
+# A whole row of digit groups, up to other personal data: a card may have numbers next to it.
+PATTERNS["card"] = rf"(?<![\w-])(?=\d(?:[ -]?\d){{12}}){_GROUP}(?:[ -](?!{_OTHER}){_GROUP})*+"
 ANY = "|".join(PATTERNS.values())
 
 
@@ -101,14 +104,68 @@ def _in_place(value: Column, digits: Column) -> Column:
     return F.aggregate(F.split(value, ""), start, put, lambda state: state.text)
 
 
+def _is_card(digits: Column) -> Column:
+    return F.length(digits).between(13, 19) & (
+        F.substring(digits, -1, 1) == luhn_digit(F.substring(digits, F.lit(1), F.length(digits) - 1)))
+
+
 def _card(value: Column, key: str, undo: bool) -> Column:
     def run(digits: Column) -> Column:
         body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-        changed = _once(permuted_digits(body, key, "card", undo), lambda b: F.concat(b, luhn_digit(b)))
-        return F.when(F.substring(digits, -1, 1) == luhn_digit(body), _in_place(value, changed)).otherwise(value)
+        return _in_place(value, _once(permuted_digits(body, key, "card", undo), lambda b: F.concat(b, luhn_digit(b))))
     return _once(_digits(value), run)
 
 
+def _groups(value: Column) -> Column:
+    """Digit groups, each with the separator after it."""
+    return F.split(value, "(?<=[ -])")
+
+
+def _card_places(groups: Column) -> Column:
+    """First group and number of groups of every valid card: all groups together or else, from the left, the shortest."""
+    joined = lambda at, n: _digits(F.array_join(F.slice(groups, at + 1, n), ""))
+    place = lambda at, n: F.struct(at.cast("int").alias("at"), n.cast("int").alias("n"))
+    size = F.size(groups)
+    none = F.array().cast("array<struct<at:int,n:int>>")
+
+    def scan(lengths: Column) -> Column:
+        def take(state: Column, at: Column) -> Column:
+            n = F.get(lengths, at)
+            return F.when((at >= state.free) & n.isNotNull(), F.struct(
+                (at + n).alias("free"), F.concat(state.places, F.array(place(at, n))).alias("places"))).otherwise(state)
+        start = F.struct(F.lit(0).alias("free"), none.alias("places"))
+        return F.aggregate(F.sequence(F.lit(0), size - 1), start, take, lambda state: state.places)
+    lengths = F.transform(F.sequence(F.lit(0), size - 1), lambda at: F.get(F.filter(
+        F.sequence(F.lit(1), F.least(F.lit(19), size - at)), lambda n: _once(joined(at, n), _is_card)), F.lit(0)))
+    return F.when((size <= 19) & _once(joined(F.lit(0), size), _is_card), F.array(place(F.lit(0), size))).otherwise(
+        _once(lengths, scan))
+
+
+def _cards(value: Column, key: str, undo: bool) -> Column:
+    """Permute the valid cards in a row of digit groups.
+
+    Next to other numbers a pseudonym can, by chance, form another valid card.
+    It is then set apart by a further space, so that undo finds it.
+    """
+    def run(groups: Column, places: Column) -> Column:
+        def piece(place: Column, i: Column) -> Column:
+            before = F.when(i > 0, _once(F.get(places, i - 1), lambda p: p.at + p.n)).otherwise(0)
+            return F.struct(F.array_join(F.slice(groups, before + 1, place.at - before), "").alias("before"),
+                            _card(F.array_join(F.slice(groups, place.at + 1, place.n), ""), key, undo).alias("card"))
+
+        def put(pieces: Column) -> Column:
+            end = _once(F.element_at(places, -1), lambda p: p.at + p.n)
+            rest = F.array_join(F.slice(groups, end + 1, F.size(groups)), "")
+            close = F.concat(F.array_join(F.transform(pieces, lambda p: F.concat(p.before, p.card)), ""), rest)
+            apart = F.concat(F.array_join(F.transform(pieces, lambda p: F.concat(
+                p.before, F.when(p.before != "", " ").otherwise(""), F.regexp_replace(p.card, "([ -])$", " $1"))), ""), rest)
+            return close if undo else _once(close, lambda text: F.when(
+                _once(_groups(text), _card_places) == places, text).otherwise(apart))
+        return _once(F.transform(places, piece), put)
+    return _once(_groups(value), lambda groups: _once(_card_places(groups), lambda places: F.when(
+        F.size(places) > 0, run(groups, places)).otherwise(value)))
+
+
 def _phone(value: Column, key: str, undo: bool) -> Column:
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ (-])", 0)
     number = F.substring(value, F.length(country) + 1, F.length(value))
@@ -154,7 +211,7 @@ def pseudonym(value: Column, key: str, undo: bool = False) -> Column:
             .when(is_a("date"), _date(value, key, undo))
             .when(is_a("ssn"), _in_place(value, permuted_digits(_digits(value), key, "ssn", undo)))
             .when(is_a("phone"), _phone(value, key, undo))
-            .when(is_a("card"), _card(value, key, undo))
+            .when(value.rlike(r"^\d[\d -]*$"), _cards(value, key, undo))
             .otherwise(value if undo else F.concat(label, hashed)))
 
 
