@@ -20,14 +20,17 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 FIRST_DAY = "1900-01-01"
-DAYS = (264, 285)
-"""Dates from 1900 to 2105 are numbered in a table of this many rows and columns."""
+EARLY_DAYS, LATE_DAYS = (2472, 12), (216, 211)
+"""Dates from 1900 to 2105 up to the 12th of a month, and all later ones, as tables of rows and columns."""
+_CARD_FOLLOWS = r"[ -](?:\d{4}[ -]\d{4}[ -]\d{4}(?![ -]?\d{4})|\d{6}[ -]\d{5}(?!\d))"
+"""The rest of a card number after its first four digits."""
 
 PATTERNS = {
     "email": r"(?<![\w.+%-])[\w.+%-]++@[\w-]++(?:\.[\w-]++)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "date": r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)",
+    "phone": (r"(?<![\w+])(?:\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}[-. ]\d{4}|"
+              rf"\d{{3}}-\d{{3}}-\d{{4}}|\d{{3}}\.\d{{3}}\.\d{{4}}|\d{{3}} \d{{3}} \d{{4}}(?!{_CARD_FOLLOWS}))(?!\d)"),
     "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "credential": (r"(?<!\w)(?:(?i:password|passwd|pwd|token|secret|api[_-]?key)[\x22']?\s{0,3}[=:]\s{0,3}[\x22']?"
                    r"[\w+/.~-]{6,}+|AKIA[0-9A-Z]{16}(?!\w))"),
@@ -181,18 +184,43 @@ def _ip(value: Column, key: str, undo: bool) -> Column:
     return _once(F.split(value, r"\."), run)
 
 
+def _moved_day(day: Column, key: str, undo: bool) -> Column:
+    """Permute dates up to the 12th of a month among themselves, and later ones too.
+
+    So a date that can only be read month first stays one.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+    start = lambda month: F.datediff(F.add_months(first, month), first)
+    late = F.dayofmonth(day) > 12
+    month = (F.year(day) - 1900) * 12 + F.month(day) - 1
+    number = F.when(late, F.datediff(day, first) - 12 * (month + 1)).otherwise(month * 12 + F.dayofmonth(day) - 1)
+    rows, columns = (F.when(late, a).otherwise(b) for a, b in zip(LATE_DAYS, EARLY_DAYS, strict=True))
+
+    def late_day(number: Column) -> Column:
+        # Months have 18.44 late days on average, so the month is the guessed one or next to it.
+        guess = F.floor(number / 18.4369).cast("int")
+        month = F.array_max(F.filter(F.sequence(guess - 1, guess + 1), lambda m: start(m) - 12 * m <= number))
+        return _once(month, lambda m: F.date_add(first, number + 12 * (m + 1)))
+    cell = _once(number, lambda n: permuted(F.floor(n / columns), n % columns, rows, columns, key, "date", undo))
+    return _once(cell, lambda c: F.when(late, _once((c.left * LATE_DAYS[1] + c.right).cast("int"), late_day)).otherwise(
+        F.date_add(F.add_months(first, c.left.cast("int")), c.right.cast("int"))))
+
+
 def _date(value: Column, key: str, undo: bool) -> Column:
-    def run(day: Column) -> Column:
-        number = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
-        rows, columns = map(F.lit, DAYS)
-        cell = permuted(F.floor(number / columns), number % columns, rows, columns, key, "date", undo)
-        moved = _once(cell, lambda c: F.date_add(F.lit(FIRST_DAY).cast("date"), (c.left * columns + c.right).cast("int")))
-        style = F.when(value.contains("/"), F.date_format(moved, "dd/MM/yyyy")).when(
-            value.contains("."), F.date_format(moved, "dd.MM.yyyy")).otherwise(F.date_format(moved, "yyyy-MM-dd"))
-        return F.when(number.between(0, DAYS[0] * DAYS[1] - 1), style).otherwise(value)
-    iso = F.when(value.contains("-"), value).otherwise(F.concat_ws(
-        "-", F.substring(value, 7, 4), F.substring(value, 4, 2), F.substring(value, 1, 2)))
-    return _once(iso.try_cast("date"), run)
+    """Dates with slashes or dots are day first or, where that is no real date, month first."""
+    read = lambda day, month: F.concat_ws("-", F.substring(value, 7, 4), F.substring(value, month, 2),
+                                          F.substring(value, day, 2)).try_cast("date")
+    written = F.when(value.contains("-"), F.struct(value.try_cast("date").alias("day"), F.lit("yyyy-MM-dd").alias("style"))).when(
+        read(1, 4).isNotNull(), F.struct(read(1, 4).alias("day"), F.lit("dd-MM-yyyy").alias("style"))).otherwise(
+        F.struct(read(4, 1).alias("day"), F.lit("MM-dd-yyyy").alias("style")))
+
+    def run(date: Column) -> Column:
+        moved = _once(_moved_day(date.day, key, undo), lambda day: F.when(
+            date.style == "yyyy-MM-dd", F.date_format(day, "yyyy-MM-dd")).when(
+            date.style == "dd-MM-yyyy", F.date_format(day, "dd-MM-yyyy")).otherwise(F.date_format(day, "MM-dd-yyyy")))
+        return F.when(F.year(date.day).between(1900, 2105), F.when(value.contains("-"), moved).otherwise(
+            F.regexp_replace(moved, F.lit("-"), F.substring(value, 3, 1)))).otherwise(value)
+    return _once(written, run)
 
 
 def pseudonym(value: Column, key: str, undo: bool = False) -> Column:

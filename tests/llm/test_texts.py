@@ -6,6 +6,7 @@ import math
 import re
 import zlib
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,21 @@ def test_cards_next_to_other_numbers_get_pseudonyms(spark):
     assert [re.sub(" +", " ", x) for i, x in enumerate(back) if i != 8] == [x for i, x in enumerate(texts) if i != 8]
 
 
+def test_month_first_dates_and_all_us_phone_forms_get_pseudonyms(spark):
+    # Made-up dates, phone numbers and card number.
+    texts = ["12/25/1999", "25/12/1999", "1999-12-25", "555 123 4567", "555.123.4567", "555-123-4567", "(555) 123 4567"]
+    texts += ["13/13/1999", "123 456 4111 1111 1111 1111"]
+    days = [(date(2099, 12, 1) + timedelta(i)).strftime("%m/%d/%Y") for i in range(430)]
+    changed = pseudonyms.pseudonymize(documents(spark, texts + days), "key").checkpoint()
+    got = [r.text for r in changed.orderBy("doc_id").collect()]
+    assert not set(got[:7]) & set(texts) and got[7] == texts[7] and not got[8].endswith("1111 1111 1111")
+    month, day, year = got[0].split("/")
+    assert got[1:3] == [f"{day}/{month}/{year}", f"{year}-{month}-{day}"] and int(day) > 12
+    assert len({re.sub(r"\D", "", text) for text in got[3:7]}) == 1 and len(set(got[9:])) == len(days)
+    back = [r.text for r in pseudonyms.pseudonymize(changed, "key", undo=True).orderBy("doc_id").collect()]
+    assert [re.sub(" +", " ", x) for x in back] == texts + days
+
+
 def test_benchmark_items_are_found_whole_and_edited(spark):
     items = [prose(1000 + i, 12 + 5 * i) for i in range(12)]
     benchmark = spark.createDataFrame([*enumerate(items), (50, None), (None, prose(1, 60)), (51, "too short")], "item_id long, text string")
