@@ -3,8 +3,10 @@
 A window as long as an item slides over every document. The window's SimHash, a
 64-bit fingerprint whose bits are votes of its word pairs, is looked up among the
 items' fingerprints. To find all within ``RADIUS`` bits, fingerprints are indexed by
-four blocks of 16 bits: of at most 7 differing bits, some block holds at most one,
-and the index lists every item under each block value up to one bit away. What is
+four blocks of 16 bits: of at most 11 differing bits, some block holds at most two,
+and the index lists every item under each block value up to two bits away. Edits can
+move a fingerprint further, so each item is also looked for by its rarest shingles:
+as many as a document cannot all lack and still reach the threshold. What is
 found is verified on the words themselves: the share of the item's weighted
 five-word shingles that the document has at that place.
 
@@ -24,9 +26,9 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.words import combine, hash_words
 
-SHINGLE_WORDS, RADIUS, BLOCKS = 5, 7, 4
+SHINGLE_WORDS, RADIUS, BLOCKS = 5, 11, 4
 MIN_ITEM_WORDS = 8
-ITEMS_AT_ONCE = 20_000
+ITEMS_AT_ONCE = 5_000
 """Tasks get this many items at most; a larger benchmark takes several passes."""
 WORDS_AT_ONCE = 1 << 15
 
@@ -49,7 +51,7 @@ def _fingerprints(totals: np.ndarray, width: int) -> np.ndarray:
 class ItemIndex:
     """Benchmark items by window length and fingerprint block."""
 
-    def __init__(self, item_ids: list[int], texts: list[str]):
+    def __init__(self, item_ids: list[int], texts: list[str], threshold: float):
         words, bounds = hash_words(texts)
         known = [(i, words[a:b]) for i, a, b in zip(item_ids, bounds[:-1], bounds[1:], strict=True)
                  if b - a >= MIN_ITEM_WORDS]
@@ -59,6 +61,7 @@ class ItemIndex:
         values, counts = np.unique(np.concatenate(shingles or [words[:0]]), return_counts=True)
         # A shingle that many items share says less about each of them.
         self.shingles = [(s, 1 / counts[np.searchsorted(values, s)]) for s in shingles]
+        self._set_seeds([w for _, w in known], threshold)
         self.by_width: dict[int, tuple] = {}
         widths = 1 << (np.frexp(self.sizes)[1] - 1)
         for width in np.unique(widths).tolist():
@@ -73,20 +76,47 @@ class ItemIndex:
             prints = np.array(prints, np.uint64)
             self.by_width[width] = (prints, np.array(owners), np.array(places), self._blocks(prints))
 
+    def _set_seeds(self, items: list[np.ndarray], threshold: float) -> None:
+        """Keep the heaviest shingles of each item that together weigh more than a leak may lack."""
+        seeds = []
+        for i, (words, (shingles, weights)) in enumerate(zip(items, self.shingles, strict=True)):
+            order = np.argsort(-weights, kind="stable")
+            enough = np.searchsorted(np.cumsum(weights[order]), (1 - threshold) * weights.sum() + 1e-9, "right") + 1
+            runs = combine(words, SHINGLE_WORDS)
+            places = np.flatnonzero(np.isin(runs, shingles[order[:enough]]))
+            seeds.append((runs[places], np.full(len(places), i), places))
+        values, owners, places = map(np.concatenate, zip(*seeds, strict=True)) if seeds else (np.empty(0, np.uint64),) * 3
+        order = np.argsort(values, kind="stable")
+        self.seeds = values[order], owners[order], places[order]
+        self.seed_ends = np.zeros(65536, bool)
+        self.seed_ends[values.astype(np.uint16)] = True
+
+    def _seeded(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        values, owners, places = self.seeds
+        runs = combine(words, SHINGLE_WORDS)
+        at = np.flatnonzero(self.seed_ends[runs.astype(np.uint16)])
+        first, last = (np.searchsorted(values, runs[at], side) for side in ("left", "right"))
+        for i in np.flatnonzero(last > first).tolist():
+            for seed in range(first[i], last[i]):
+                yield int(at[i]) - int(places[seed]), int(owners[seed])
+
     @staticmethod
     def _blocks(prints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per block, where each of its 65,536 values begins in a list of fingerprint numbers."""
-        near = np.append(np.uint64(0), np.uint64(1) << np.arange(16, dtype=np.uint64))
+        one = np.append(np.uint64(0), np.uint64(1) << np.arange(16, dtype=np.uint64))
+        near = np.unique(one[:, None] ^ one)
         blocks = []
         for block in range(BLOCKS):
-            values = ((prints >> np.uint64(16 * block) & np.uint64(0xFFFF))[:, None] ^ near).ravel().astype(np.int64)
+            values = ((prints >> np.uint64(16 * block) & np.uint64(0xFFFF))[:, None] ^ near).ravel().astype(np.uint16)
             order = np.argsort(values, kind="stable")
-            starts = np.searchsorted(values[order], np.arange(65537))
-            blocks.append((starts, order // len(near)))
+            starts = np.append(0, np.cumsum(np.bincount(values, minlength=65536)))
+            blocks.append((starts, (order // len(near)).astype(np.int32)))
         return blocks
 
-    def candidates(self, totals: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Places (first word) where an item may begin, from fingerprints within the radius."""
+    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Places (first word) where an item may begin, from fingerprints within the radius and rare shingles."""
+        yield from self._seeded(words)
+        totals = _votes(words)
         for width, (prints, owners, places, blocks) in self.by_width.items():
             if len(totals) < width:
                 continue
@@ -120,8 +150,8 @@ def _found(index: ItemIndex, threshold: float):
                 words, bounds = hash_words(part.column("text").to_pylist())
                 best: dict[tuple[int, int], tuple[float, int]] = {}
                 for first in range(0, len(words), WORDS_AT_ONCE):
-                    totals = _votes(words[first:first + WORDS_AT_ONCE + longest])
-                    for place, item in sorted(set(index.candidates(totals))):
+                    near = words[first:first + WORDS_AT_ONCE + longest]
+                    for place, item in sorted(set(index.candidates(near))):
                         # Windows may run over the end of a text; the words are compared within one text.
                         at = first + place
                         inside = min(max(at + int(index.sizes[item]) // 2, 0), len(words) - 1)
@@ -156,7 +186,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float
     for number in range(passes):
         part = (benchmark.where("item_id is not null and text is not null")
                 .where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).select("item_id", "text").toArrow())
-        index = ItemIndex(part.column("item_id").to_pylist(), part.column("text").to_pylist())
+        index = ItemIndex(part.column("item_id").to_pylist(), part.column("text").to_pylist(), threshold)
         if len(index.ids):
             found = found.unionByName(documents.select("doc_id", "text").mapInArrow(_found(index, threshold), schema))
     return found

@@ -105,6 +105,15 @@ def test_benchmark_items_are_found_whole_and_edited(spark):
     assert decontamination.benchmark_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_items_with_two_changed_words_are_found(spark):
+    items = [prose(3000 + i, 64) for i in range(300)]
+    texts = [" ".join("changed" if j in (15 + i % 5, 40 + i % 7) else w for j, w in enumerate(item.split()))
+             for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontamination.benchmark_leaks(documents(spark, texts), benchmark).where("doc_id = item_id").count()
+    assert found == 300
+
+
 def test_language_model_counts_and_improves_on_single_words(spark, monkeypatch):
     monkeypatch.setattr(language_model, "CHUNK_BYTES", 20_000)
     monkeypatch.setattr(language_model, "PART_BYTES", 50_000)
