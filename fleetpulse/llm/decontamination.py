@@ -12,7 +12,8 @@ five-word shingles that the document has at that place.
 
 Windows have the largest power of two of words that fits an item, and an item is
 looked for by its first and its last such window, which together cover it. So a few
-window lengths serve items of all lengths.
+window lengths serve items of all lengths. Items of fewer than ``MIN_ITEM_WORDS``
+words are looked for by their exact word sequence.
 """
 
 from __future__ import annotations
@@ -49,12 +50,19 @@ def _fingerprints(totals: np.ndarray, width: int) -> np.ndarray:
 
 
 class ItemIndex:
-    """Benchmark items by window length and fingerprint block."""
+    """Benchmark items by window length and fingerprint block, short ones by their word sequence."""
 
-    def __init__(self, item_ids: list[int], texts: list[str], threshold: float):
+    def __init__(self, item_ids: list[int], texts: list[str], threshold: float, min_words: int = 1):
         words, bounds = hash_words(texts)
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in range(max(min_words, 1), MIN_ITEM_WORDS):
+            items = np.flatnonzero(np.diff(bounds) == size)
+            if len(items):
+                values = combine(words, size)[bounds[items]]
+                order = np.argsort(values, kind="stable")
+                self.short[size] = values[order], np.array(item_ids, np.int64)[items[order]]
         known = [(i, words[a:b]) for i, a, b in zip(item_ids, bounds[:-1], bounds[1:], strict=True)
-                 if b - a >= MIN_ITEM_WORDS]
+                 if b - a >= max(min_words, MIN_ITEM_WORDS)]
         self.ids = np.array([i for i, _ in known], np.int64)
         self.sizes = np.array([len(w) for _, w in known], np.int64)
         shingles = [np.unique(combine(w, SHINGLE_WORDS)) for _, w in known]
@@ -131,6 +139,19 @@ class ItemIndex:
                 near = np.bitwise_count(found[at] ^ prints[number]) <= RADIUS
                 yield from zip((at[near] - places[number[near]]).tolist(), owners[number[near]].tolist(), strict=True)
 
+    def short_items(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text number, item id and first word of every short item in a text, once per text."""
+        for size, (values, ids) in self.short.items():
+            runs = combine(words, size)
+            at = np.flatnonzero(np.isin(runs, values))
+            docs = np.searchsorted(bounds, at, "right") - 1
+            inside = at + size <= bounds[docs + 1]
+            at, docs = at[inside], docs[inside]
+            _, first = np.unique(np.stack([docs.astype(np.uint64), runs[at]]), axis=1, return_index=True)
+            for doc, place in zip(docs[first].tolist(), at[first].tolist(), strict=True):
+                for item in ids[slice(*(np.searchsorted(values, runs[place], side) for side in ("left", "right")))].tolist():
+                    yield doc, item, place - int(bounds[doc])
+
     def similarity(self, words: np.ndarray, item: int, start: int) -> float:
         """Weighted share of the item's shingles in the document around ``start``."""
         slack = int(self.sizes[item]) // 8
@@ -162,6 +183,7 @@ def _found(index: ItemIndex, threshold: float):
                                 best[doc, item] = likeness, max(0, at - int(bounds[doc]))
                 ids = part.column("doc_id").to_pylist()
                 rows += [(ids[doc], int(index.ids[item]), *what) for (doc, item), what in best.items()]
+                rows += [(ids[doc], item, 1.0, place) for doc, item, place in index.short_items(words, bounds)]
             if rows:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(
                     zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.float64(), pa.int64()), strict=True)],
@@ -169,15 +191,17 @@ def _found(index: ItemIndex, threshold: float):
     return run
 
 
-def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
+def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
+                    min_item_words: int = 1) -> DataFrame:
     """Every benchmark item that a document holds, in full or nearly.
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored. Returns ``doc_id``, ``item_id``,
     ``similarity`` (weighted share of the item's five-word shingles, at least
     ``threshold``) and ``first_word`` (where the item begins, counted in words).
-    Items with a null id or fewer than ``MIN_ITEM_WORDS`` words are left out, as
-    such phrases occur by chance. Equal items are each reported. Null and empty
+    Items of fewer than ``MIN_ITEM_WORDS`` words are reported where they stand word
+    for word; as such phrases also occur by chance, ``min_item_words`` can leave them
+    out. So are items with a null id. Equal items are each reported. Null and empty
     texts hold nothing; without documents or items the result is empty.
     """
     schema = "doc_id long, item_id long, similarity double, first_word long"
@@ -186,13 +210,17 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float
     for number in range(passes):
         part = (benchmark.where("item_id is not null and text is not null")
                 .where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).select("item_id", "text").toArrow())
-        index = ItemIndex(part.column("item_id").to_pylist(), part.column("text").to_pylist(), threshold)
-        if len(index.ids):
+        index = ItemIndex(part.column("item_id").to_pylist(), part.column("text").to_pylist(), threshold, min_item_words)
+        if len(index.ids) or index.short:
             found = found.unionByName(documents.select("doc_id", "text").mapInArrow(_found(index, threshold), schema))
     return found
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``documents`` that hold no benchmark item, with their columns unchanged."""
-    leaks = benchmark_leaks(documents, benchmark, threshold).select("doc_id").distinct()
+def without_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
+                  min_item_words: int = MIN_ITEM_WORDS) -> DataFrame:
+    """The rows of ``documents`` that hold no benchmark item, with their columns unchanged.
+
+    Items of fewer than ``min_item_words`` words do not count, as they occur by chance.
+    """
+    leaks = benchmark_leaks(documents, benchmark, threshold, min_item_words).select("doc_id").distinct()
     return documents.join(leaks, "doc_id", "left_anti").select(documents.columns)

@@ -114,6 +114,14 @@ def test_items_with_two_changed_words_are_found(spark):
     assert found == 300
 
 
+def test_short_items_are_found_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote it?"), (2, "who  wrote IT?"), (3, "why"), (4, "")], "item_id long, text string")
+    table = documents(spark, ["so who wrote it? who wrote it?", "who wrote", "it? why", None, "whyever"])
+    found = decontamination.benchmark_leaks(table, benchmark)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1.0, 1), (0, 2, 1.0, 1), (2, 3, 1.0, 1)]
+    assert decontamination.without_leaks(table, benchmark).count() == 5
+
+
 def test_language_model_counts_and_improves_on_single_words(spark, monkeypatch):
     monkeypatch.setattr(language_model, "CHUNK_BYTES", 20_000)
     monkeypatch.setattr(language_model, "PART_BYTES", 50_000)
