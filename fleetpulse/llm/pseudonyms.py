@@ -29,7 +29,8 @@ PATTERNS = {
     "email": r"(?<![\w.+%-])[\w.+%-]++@[\w-]++(?:\.[\w-]++)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "date": r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d)",
-    "phone": (r"(?<![\w+])(?:\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}[-. ]\d{4}|"
+    "phone": (rf"(?<![\w+])(?:\+\d{{1,3}}[ -]?\(?\d{{2,4}}\)?(?:(?![ -]\d{{4}}{_CARD_FOLLOWS})[ -]?\d{{2,4}}){{2,3}}|"
+              r"\(\d{3}\) ?\d{3}[-. ]\d{4}|"
               rf"\d{{3}}-\d{{3}}-\d{{4}}|\d{{3}}\.\d{{3}}\.\d{{4}}|\d{{3}} \d{{3}} \d{{4}}(?!{_CARD_FOLLOWS}))(?!\d)"),
     "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "credential": (r"(?<!\w)(?:(?i:password|passwd|pwd|token|secret|api[_-]?key)[\x22']?\s{0,3}[=:]\s{0,3}[\x22']?"

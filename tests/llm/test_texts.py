@@ -66,11 +66,13 @@ def test_cards_next_to_other_numbers_get_pseudonyms(spark):
     card = "4111 1111 1111 1111"
     texts = [f"{card} 12/26", "4111111111111111 123", "7 4111111111111111", f"2026 {card} 123 12/26", f"{card} 4012-8888-8888-1881 9",
              f"{card} 10.0.0.1", f"{card} 12/12/1999", f"{card} 123-45-6789", f"12 {card} 7 a.b@mail.example.com"]
+    texts += [f"+1 555 123 4567 {card}"]
     texts += [f"{i} {card} {i}" for i in range(1000, 1100)]
     changed = pseudonyms.pseudonymize(documents(spark, texts), "key").checkpoint()
     got = [r.text for r in changed.orderBy("doc_id").collect()]
     for secret in ("4111111111111111", "4012888888881881", "10.0.0.1", "12/12/1999", "123-45-6789", "a.b@mail"):
         assert not any(secret in text or secret in re.sub("[ -]", "", text) for text in got)
+    assert not any("1111 1111 1111" in text for text in got)
     assert got[0].endswith(" 12/26") and got[1].endswith(" 123") and got[2].startswith("7 ")
     assert len({text[:16] for text in got[1:2]} | {text[-16:] for text in got[2:3]} | {got[0][:19].replace(" ", "")}) == 1
     back = [r.text for r in pseudonyms.pseudonymize(changed, "key", undo=True).orderBy("doc_id").collect()]
