@@ -26,7 +26,7 @@ _CARD_FOLLOWS = r"[ -](?:\d{4}[ -]\d{4}[ -]\d{4}(?![ -]?\d{4})|\d{6}[ -]\d{5}(?!
 """The rest of a card number after its first four digits."""
 
 PATTERNS = {
-    "email": r"(?<![\w.+%-])[\w.+%-]++@[\w-]++(?:\.[\w-]++)+",
+    "email": r"(?<![\w.+%-])[\w.+%-]++@[\w-]++(?:\.[\w-]++)++",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "date": r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d)",
     "phone": (rf"(?<![\w+])(?:\+\d{{1,3}}[ -]?\(?\d{{2,4}}\)?(?:(?![ -]\d{{4}}{_CARD_FOLLOWS})[ -]?\d{{2,4}}){{2,3}}|"
