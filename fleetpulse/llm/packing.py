@@ -22,6 +22,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fleetpulse.session import checkpoint_root
 
@@ -31,17 +32,17 @@ BLOCK_PIECES = 100_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def _encoding(tokenizer_file: str) -> dict:
-    """A byte-level BPE file of the tokenizers library as the parts of a tiktoken encoding.
+def _encoding(tokenizer_json: str) -> dict:
+    """A byte-level BPE of the tokenizers library as the parts of a tiktoken encoding.
 
     tiktoken gives the same ids several times faster. The file writes each byte
     as one printable character: printable Latin-1 bytes as themselves, the others,
     in order, as the characters from 256 on.
     """
-    model = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
+    model = json.loads(tokenizer_json)
     splitter = model["pre_tokenizer"] or {}
     if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or model["normalizer"]:
-        raise ValueError(f"{tokenizer_file}: only byte-level BPE without normalization is supported")
+        raise ValueError("only byte-level BPE without normalization is supported")
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [byte for byte in range(256) if byte not in shown]
     byte_of = {chr(byte): byte for byte in shown} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
@@ -51,14 +52,23 @@ def _encoding(tokenizer_file: str) -> dict:
     return {"name": "byte_level", "pat_str": WORD_PATTERN, "mergeable_ranks": ranks, "special_tokens": special}
 
 
-def _cut_into_pieces(encoding: dict, capacity: int, end_id: int):
+def _cut_into_pieces(tokenizer_json: str, capacity: int, end_id: int):
+    encoding = _encoding(tokenizer_json)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = tiktoken.Encoding(**encoding)
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                return model.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # tiktoken gives up on runs of about a million white-space characters
+                return np.array(Tokenizer.from_str(tokenizer_json).encode(text, add_special_tokens=False).ids, np.uint32)
+
         for batch in batches:
             for at in range(0, batch.num_rows, 250):
                 part, rows = batch.slice(at, 250), []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                    ids = np.append(model.encode_to_numpy(text or "", allowed_special="all"), np.uint32(end_id))
+                    ids = np.append(encode(text or ""), np.uint32(end_id))
                     # The remainder comes first, so that all later pieces fill a sequence.
                     cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     rows += [(doc_id, i, a, b - a, ids[a:b].astype("<u4").tobytes()) for i, (a, b) in enumerate(itertools.pairwise(cuts))]
@@ -81,7 +91,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 1024
     piece can be shorter than ``capacity``.
     """
     return (documents.select("doc_id", "text")
-            .mapInArrow(_cut_into_pieces(_encoding(tokenizer_file), capacity, end_id), PIECE_SCHEMA))
+            .mapInArrow(_cut_into_pieces(Path(tokenizer_file).read_text(encoding="utf-8"), capacity, end_id), PIECE_SCHEMA))
 
 
 class _Bins:
@@ -121,31 +131,39 @@ class _Bins:
             self.room[source] += self.lengths[piece]
             self.room[target] -= self.lengths[piece]
 
+    def offers(self, sequence: int) -> tuple[np.ndarray, list[list[int]]]:
+        """All tokens that one or two pieces of a sequence come to, ascending, and such pieces for each."""
+        own = defaultdict(list)
+        for piece in sorted(self.held[sequence]):
+            own[int(self.lengths[piece])].append(piece)
+        found = {a + b: [own[a][0], own[b][-1]] for a, b in itertools.combinations_with_replacement(sorted(own), 2)
+                 if a != b or len(own[a]) > 1}
+        found |= {length: pieces[:1] for length, pieces in own.items()}
+        totals = sorted(found)
+        return np.array(totals), [found[total] for total in totals]
+
     def step(self, poor: int, movable: np.ndarray) -> bool:
-        """Shift weight from an emptier sequence into a fuller one: a move, or the best exchange."""
-        own = sorted(self.held[poor], key=lambda p: -self.lengths[p])
-        offers = [[p] for p in own] + [[p, q] for p, q in itertools.combinations(own[-8:], 2)]
+        """Shift weight from an emptier sequence into a fuller one: the largest move or else the best exchange."""
+        totals, offers = self.offers(poor)
         richer = self.room < self.room[poor]
         richer[poor] = False
-        for offer in offers:
-            length = int(self.lengths[offer].sum())
-            fits = np.flatnonzero(richer & (self.room >= length))
-            if len(fits):
-                self.shift(offer, poor, int(fits[np.argmin(self.room[fits])]))
-                return True
+        most = int(np.searchsorted(totals, self.room[richer].max(initial=0), "right")) - 1
+        if most >= 0:
+            fits = np.flatnonzero(richer & (self.room >= totals[most]))
+            self.shift(offers[most], poor, int(fits[np.argmin(self.room[fits])]))
+            return True
         rich = movable[richer[self.of[movable]]]
-        rooms, sizes = self.room[self.of[rich]], self.lengths[rich]
-        best = (0, [], [])
-        for offer in offers:
-            gain = int(self.lengths[offer].sum()) - sizes
-            gain[gain > rooms] = 0
-            if len(gain) and gain.max() > best[0]:
-                best = (int(gain.max()), offer, [int(rich[np.argmax(gain)])])
-        if not best[0]:
+        if not len(rich):
+            return False
+        # What can take a piece's place: at most its own tokens and the room beside it.
+        best = np.searchsorted(totals, self.lengths[rich] + self.room[self.of[rich]], "right") - 1
+        gain = np.where(best >= 0, totals[best] - self.lengths[rich], 0)
+        at = int(np.argmax(gain))
+        if gain[at] <= 0:
             return False
-        target = int(self.of[best[2][0]])
-        self.shift(best[2], target, poor)
-        self.shift(best[1], poor, target)
+        target = int(self.of[rich[at]])
+        self.shift([int(rich[at])], target, poor)
+        self.shift(offers[best[at]], poor, target)
         return True
 
     def search(self) -> None:

@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetpulse.llm.packing import fill_sequences, pack_pieces, token_pieces
+from fleetpulse.llm.packing import _Bins, fill_sequences, pack_pieces, token_pieces
 from fleetpulse.llm.token_counts import token_counts
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -63,6 +63,22 @@ def test_pieces_fill_sequences_without_gaps(spark):
     assert filled == {k: sum(r.length for r in held) for k, held in by_sequence.items()}
 
 
+def test_a_very_long_run_of_white_space_is_packed(spark):
+    text = "a" + " " * 1_200_000 + "b"
+    pieces = token_pieces(documents(spark, [text]), _file("byte_bpe_50k.json")).orderBy("piece").collect()
+    ids = [*Tokenizer.from_file(_file("byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids, 2]
+    assert b"".join(bytes(r.ids) for r in pieces) == np.array(ids, "<u4").tobytes()
+
+
+def test_two_pieces_are_exchanged_for_one_wherever_they_are():
+    # Only the 90 and a 10 together can take the 95's place; the first sequence has many shorter pieces.
+    lengths = np.array([90, 10, *[9 - i % 3 for i in range(12)], 95, 900], np.int64)
+    bins = _Bins(lengths, 1000)
+    bins.held, bins.of = [set(range(14)), {14, 15}], np.array([0] * 14 + [1, 1])
+    bins.room = np.array([1000 - lengths[:14].sum(), 5])
+    assert bins.step(0, np.arange(16)) and bins.room[1] == 0
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert token_counts(none, _file("piece_bpe_32k.model")).count() == 0
