@@ -85,11 +85,14 @@ def _add_up(table: pa.Table) -> pa.Table:
     keys[:, :width] = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint8).reshape(-1, width)
     distinct, place = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
     totals = [np.bincount(place, np.frombuffer(b"".join(table.column(name).to_pylist()), np.uint32), len(distinct))
-              .astype(np.uint32) for name in ("fit", "tune")]
+              .astype(np.int64) for name in ("fit", "tune")]
     cuts = np.cumsum(sizes)[:-1]
-    answers = [[x.tobytes() for x in np.split(total[place], cuts)] for total in totals]
+    # Totals are sent with four bytes each, or eight where one of them needs more.
+    bytes_each = 4 if max(total.max() for total in totals) < 1 << 32 else 8
+    answers = [[x.tobytes() for x in np.split(total.astype(f"<u{bytes_each}")[place], cuts)] for total in totals]
     first = np.arange(len(sizes)) == 0
     return pa.table({"chunk": table.column("chunk"), "gram": table.column("gram"), "part": table.column("part"),
+                     "bytes_each": pa.array(np.full(len(sizes), bytes_each), pa.int32()),
                      "fit": pa.array(answers[0], pa.binary()), "tune": pa.array(answers[1], pa.binary()),
                      "types": pa.array(first * int(np.count_nonzero(totals[0] + totals[1])), pa.int64()),
                      "fit_types": pa.array(first * int(np.count_nonzero(totals[0])), pa.int64()),
@@ -105,7 +108,8 @@ def _received(documents: pa.Table, counts: pa.Table, parts: int, names: tuple[st
     for order in KEY_BYTES:
         _, _, place = _lists(_keys(tokens, order), parts, order)
         own = counts.filter(pa.compute.equal(counts.column("gram"), order))
-        total = sum(np.frombuffer(b"".join(own.column(name).to_pylist()), np.uint32).astype(np.int64) for name in names)
+        total = sum(np.concatenate([np.frombuffer(values, f"<u{size}").astype(np.int64) for values, size in zip(
+            own.column(name).to_pylist(), own.column("bytes_each").to_pylist(), strict=True)]) for name in names)
         found.append(total[place])
     words, pairs = found
     ends = words[bounds[1:] - 1][:1]
@@ -193,18 +197,18 @@ def score_documents(documents: DataFrame) -> DataFrame:
     dealt = documents.select("doc_id", "text", chunk.alias("chunk"), fold.alias("fold"))
     folder = shared_work_dir(spark, "language_model", uuid.uuid4().hex)
     (dealt.groupBy("chunk").applyInArrow(_send(parts), "chunk long, gram int, part int, keys binary, fit binary, tune binary")
-     .groupBy("gram", "part").applyInArrow(_add_up, "chunk long, gram int, part int, fit binary, tune binary, "
+     .groupBy("gram", "part").applyInArrow(_add_up, "chunk long, gram int, part int, bytes_each int, fit binary, tune binary, "
                                                     "types long, fit_types long, fit_tokens long, tokens long")
      .write.option("compression", "zstd").parquet(folder))
     counts = spark.read.parquet(folder)
     row = counts.where("gram = 1").agg(F.sum("tokens"), F.sum("types"), F.sum("fit_tokens"), F.sum("fit_types")).first()
     tokens, types, fit_tokens, fit_types = (n or 0 for n in row)
     cells = (dealt.where("chunk % 2 = 1").groupBy("chunk")
-             .cogroup(counts.where("chunk % 2 = 1").select("chunk", "gram", "part", "fit").groupBy("chunk"))
+             .cogroup(counts.where("chunk % 2 = 1").select("chunk", "gram", "part", "bytes_each", "fit").groupBy("chunk"))
              .applyInArrow(_tuning_cells(parts, max(fit_tokens, 1), fit_types), "bucket long, pair long, word long, n long")
              .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas())
     weights = learn_weights(cells.to_numpy(np.float64))
-    return (dealt.groupBy("chunk").cogroup(counts.select("chunk", "gram", "part", "fit", "tune").groupBy("chunk"))
+    return (dealt.groupBy("chunk").cogroup(counts.select("chunk", "gram", "part", "bytes_each", "fit", "tune").groupBy("chunk"))
             .applyInArrow(_scores(parts, tokens, types, weights),
                           "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                           "base_score double, score double"))

@@ -8,6 +8,8 @@ import zlib
 from collections import Counter
 from datetime import date, timedelta
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,12 @@ def test_pseudonyms_keep_the_format_and_can_be_undone(spark):
     assert numbers.distinct().count() == 1000
 
 
+def test_one_very_long_address_gets_a_pseudonym(spark):
+    # A made-up address with far more domain labels than any real one.
+    changed = pseudonyms.pseudonymize(documents(spark, ["mail a@b" + ".c" * 100_000 + " now"]), "key")
+    assert re.fullmatch(r"mail user-[0-9a-f]{20}@example\.invalid now", changed.first().text)
+
+
 def test_cards_next_to_other_numbers_get_pseudonyms(spark):
     # Made-up card numbers, dates and addresses.
     card = "4111 1111 1111 1111"
@@ -146,6 +154,17 @@ def test_language_model_counts_and_improves_on_single_words(spark, monkeypatch):
     assert language_model.score_documents(documents(spark, [])).count() == 0
 
 
+def test_totals_above_32_bits_are_exact():
+    chunks = 3
+    keys = np.array([7], np.uint64).tobytes()[:language_model.KEY_BYTES[1]]
+    most = np.array([4_000_000_000], np.uint32).tobytes()
+    sent = pa.table({"chunk": range(chunks), "gram": pa.array([1] * chunks, pa.int32()), "part": pa.array([0] * chunks, pa.int32()),
+                     "keys": [keys] * chunks, "fit": [most] * chunks, "tune": [most] * chunks})
+    totals = language_model._add_up(sent)
+    assert totals.column("tokens")[0].as_py() == 24_000_000_000
+    assert [np.frombuffer(x, "<u8").tolist() for x in totals.column("fit").to_pylist()] == [[12_000_000_000]] * chunks
+
+
 def test_shards_are_even_and_grow_by_few_moves(spark, scratch_dir):
     table = documents(spark, odd_texts()[:8] + [prose(i, 20 + i % 90) for i in range(2000)])
     rows = sharding.shard_documents(table, f"{scratch_dir}/map", shards=4).collect()
