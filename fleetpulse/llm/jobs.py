@@ -18,6 +18,7 @@ from fleetpulse.llm import (
     language_model,
     ngram_join,
     packing,
+    passages,
     pseudonyms,
     quality,
     sharding,
@@ -84,3 +85,9 @@ def document_shards(spark: SparkSession, location: str) -> DataFrame:
     placed = sharding.shard_documents(read_documents(spark, location), folder, shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_without_repeats(spark: SparkSession, location: str) -> DataFrame:
+    """What is left of every document without passages of 20 words or more that stand earlier."""
+    kept = passages.remove_repeated_passages(read_documents(spark, location))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -1,7 +1,7 @@
 """Word and shingle hashes of whole texts, computed for many texts at once.
 
 A word is a run of characters other than space, tab, line feed, vertical tab,
-form feed and carriage return; the letters A-Z count as a-z. Hashes have 64
+form feed and carriage return; the letters A-Z count as a-z unless told otherwise. Hashes have 64
 bits and are the same on every machine, so they can be compared across tasks.
 """
 
@@ -66,7 +66,7 @@ def _cut(data: bytes) -> Iterator[bytes]:
     yield data[at:]
 
 
-def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: list[str | None], fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts in order, and where each text's words begin and end.
 
     The words of text ``i`` are ``hashes[bounds[i]:bounds[i + 1]]``. A null text
@@ -85,7 +85,8 @@ def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
             waiting.clear()
 
     for i, text in enumerate(texts):
-        data = (text or "").encode("utf-8", "replace").lower()
+        data = (text or "").encode("utf-8", "replace")
+        data = data.lower() if fold_case else data
         if len(data) > PIECE_BYTES:
             flush()
             size = 0
