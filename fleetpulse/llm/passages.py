@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.words import combine, hash_words, mix
-from fleetpulse.session import checkpoint_root
 
 ANCHOR_WORDS = 5
 COUNTERS = 1 << 28
@@ -93,7 +92,11 @@ def _repeated_counters(documents: DataFrame, width: int) -> np.ndarray:
 
 
 def _maybe_repeated(repeated: np.ndarray, width: int):
-    """Windows whose counter reached two: the first of each in its part, and all later ones as repeats."""
+    """Windows whose counter reached two.
+
+    The first of each in its part is to be compared with other parts, ``run`` 0. All later ones are
+    known to be repeated; neighbouring ones are one row, with their number in ``run``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
@@ -105,12 +108,15 @@ def _maybe_repeated(repeated: np.ndarray, width: int):
                     hashes = _window_hashes(near, width)[begins[likely]].view(np.int64)
                     ids_of, start, check = ids[text[likely]], start[likely], grams[anchors[likely]].astype(np.uint32).view(np.int32)
                     order = np.lexsort((start, ids_of, check, hashes))
-                    hashes, check, ids_of, start = (x[order] for x in (hashes, check, ids_of, start))
-                    new = (np.diff(hashes, prepend=~hashes[:1]) != 0) | (np.diff(check, prepend=check[:1]) != 0)
-                    leader = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-                    later = (ids_of != ids_of[leader]) | (start != start[leader])
-                    yield pa.record_batch([pa.array(x) for x in (hashes, check, ids_of, start.astype(np.int32), later)],
-                                          ["window", "check", "doc_id", "start", "later"])
+                    new = (np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0) | (np.diff(check[order], prepend=check[order[:1]]) != 0)
+                    leader = order[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+                    later = np.empty(len(order), bool)
+                    later[order] = (ids_of[order] != ids_of[leader]) | (start[order] != start[leader])
+                    follows = later[1:] & later[:-1] & (np.diff(start) == 1) & (np.diff(ids_of) == 0)
+                    shown = np.flatnonzero(np.append(True, ~follows)[:len(later)])
+                    size = np.diff(shown, append=len(later)) * later[shown]
+                    yield pa.record_batch([pa.array(x[shown]) for x in (hashes, check, ids_of, start.astype(np.int32))]
+                                          + [pa.array(size.astype(np.int32))], ["window", "check", "doc_id", "start", "run"])
     return run
 
 
@@ -120,17 +126,17 @@ def _without(width: int):
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 texts, sizes, removed = [], [], []
-                for text, starts in zip(part.column("text"), part.column("starts"), strict=True):
+                for text, runs in zip(part.column("text"), part.column("runs"), strict=True):
                     words = (text.as_py() or "").encode().split()
                     sizes.append(len(words))
                     removed.append(0)
-                    if starts.is_valid:
-                        edges = np.zeros(len(words) + width + 1, np.int64)
-                        begins = np.unique(starts.values.to_numpy())
-                        begins = begins[begins + width <= len(words)]
-                        edges[begins] += 1
-                        edges[begins + width] -= 1
-                        kept = np.cumsum(edges)[:len(words)] == 0
+                    if runs.is_valid:
+                        found = runs.values.to_numpy()
+                        begins, ends = found >> 32, (found >> 32) + (found & 0xFFFFFFFF) + width - 1
+                        edges = np.zeros(len(words) + 1, np.int64)
+                        np.add.at(edges, np.minimum(begins, len(words)), 1)
+                        np.add.at(edges, np.minimum(ends, len(words)), -1)
+                        kept = np.cumsum(edges)[:-1] == 0
                         removed[-1] = len(words) - int(np.count_nonzero(kept))
                         words = compress(words, kept.tolist())
                     texts.append(b" ".join(words).decode())
@@ -153,15 +159,13 @@ def remove_repeated_passages(documents: DataFrame, width: int = 20) -> DataFrame
     """
     if width < ANCHOR_WORDS:
         raise ValueError(f"passages have {ANCHOR_WORDS} words or more")
-    checkpoint_root(documents.sparkSession)
     texts = documents.select("doc_id", "text")
     known = texts.where("doc_id is not null and text is not null")
     repeated = _repeated_counters(known, width)
-    windows = known.mapInArrow(_maybe_repeated(repeated, width),
-                               "window long, check int, doc_id long, start int, later boolean").checkpoint()
+    windows = known.mapInArrow(_maybe_repeated(repeated, width), "window long, check int, doc_id long, start int, run int")
     place = F.rank().over(Window.partitionBy("window", "check").orderBy("doc_id", "start"))
-    found = windows.where("not later").withColumn("place", place).where("place > 1")
-    starts = (windows.where("later").select("doc_id", "start").unionByName(found.select("doc_id", "start"))
-              .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
-    return (texts.join(starts, "doc_id", "left").select("doc_id", "text", "starts")
+    runs = (windows.withColumn("place", place).where("run > 0 or place > 1")
+            .select("doc_id", F.expr("shiftleft(cast(start as long), 32) | greatest(run, 1)").alias("run"))
+            .groupBy("doc_id").agg(F.collect_list("run").alias("runs")))
+    return (texts.join(runs, "doc_id", "left").select("doc_id", "text", "runs")
             .mapInArrow(_without(width), "doc_id long, text string, n_words long, n_removed long"))
