@@ -21,6 +21,7 @@ from fleetpulse.llm import (
     passages,
     pseudonyms,
     quality,
+    search,
     sharding,
     token_counts,
 )
@@ -91,3 +92,8 @@ def documents_without_repeats(spark: SparkSession, location: str) -> DataFrame:
     """What is left of every document without passages of 20 words or more that stand earlier."""
     kept = passages.remove_repeated_passages(read_documents(spark, location))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def item_matches(spark: SparkSession, location: str) -> DataFrame:
+    """The 50 best matching documents for every item of ``benchmark.parquet``."""
+    return search.best_documents(read_documents(spark, location), spark.read.parquet(f"{location}/benchmark.parquet"))
