@@ -17,12 +17,15 @@ from fleetpulse.plans import (
     batch,
     events,
     fuel,
+    fuel_effects,
     incremental,
     listings,
+    maintenance,
     on_time,
     pools,
     quality,
     regression,
+    routes,
     safety,
     scorecards,
     utilization,
@@ -370,3 +373,29 @@ def incident_risk_model(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
     return workforce.incident_risk_model(t.trips, t.delivery_events, t.safety_incidents, t.drivers,
                                          read_table(spark, location, "routes"), read_table(spark, location, "trip_routes"))
+
+
+def service_mpg_effect(spark: SparkSession, location: str) -> DataFrame:
+    return maintenance.service_mpg_effect(read_table(spark, location, "trips"), read_table(spark, location, "maintenance_records"))
+
+
+def truck_maintenance_due(spark: SparkSession, location: str) -> DataFrame:
+    return maintenance.truck_maintenance_due(read_table(spark, location, "trips"), read_table(spark, location, "maintenance_records"))
+
+
+def truck_replacement_priority(spark: SparkSession, location: str) -> DataFrame:
+    return maintenance.truck_replacement_priority(
+        *(read_table(spark, location, name) for name in ("trips", "trucks", "maintenance_records")))
+
+
+def driver_truck_fuel_effects(spark: SparkSession, location: str) -> DataFrame:
+    return fuel_effects.driver_truck_fuel_effects(read_table(spark, location, "trips"))
+
+
+def driver_route_assignment(spark: SparkSession, location: str) -> DataFrame:
+    return routes.driver_route_assignment(
+        *(read_table(spark, location, name) for name in ("trips", "delivery_events", "trip_routes", "routes")))
+
+
+def preventable_incident_terms(spark: SparkSession, location: str) -> DataFrame:
+    return safety.preventable_incident_terms(read_table(spark, location, "safety_incidents"))

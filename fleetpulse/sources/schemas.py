@@ -56,6 +56,23 @@ DRIVERS_SCHEMA = T.StructType([
     T.StructField("home_city", T.StringType()),
 ])
 
+TRUCKS_SCHEMA = T.StructType([
+    T.StructField("truck_id", T.LongType()),
+    T.StructField("model", T.StringType()),
+    T.StructField("model_year", T.IntegerType()),
+    T.StructField("in_service_date", T.DateType()),
+])
+
+MAINTENANCE_RECORDS_SCHEMA = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("truck_id", T.LongType()),
+    T.StructField("service_date", T.DateType()),
+    T.StructField("service_type", T.StringType()),
+    T.StructField("labor_cost", MEASURE),
+    T.StructField("parts_cost", MEASURE),
+    T.StructField("downtime_hours", MEASURE),
+])
+
 ROUTES_SCHEMA = T.StructType([
     T.StructField("route_id", T.LongType()),
     T.StructField("origin_city", T.StringType()),
@@ -76,6 +93,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "delivery_events": DELIVERY_EVENTS_SCHEMA,
     "safety_incidents": SAFETY_INCIDENTS_SCHEMA,
     "drivers": DRIVERS_SCHEMA,
+    "trucks": TRUCKS_SCHEMA,
+    "maintenance_records": MAINTENANCE_RECORDS_SCHEMA,
     "routes": ROUTES_SCHEMA,
     "trip_routes": TRIP_ROUTES_SCHEMA,
 }

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("trips", "delivery_events", "safety_incidents", "drivers")
+TABLES = ("trips", "delivery_events", "safety_incidents", "drivers", "trucks", "maintenance_records", "routes", "trip_routes")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
