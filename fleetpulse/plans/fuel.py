@@ -88,28 +88,25 @@ def mpg_truck_monthly(trips: DataFrame) -> DataFrame:
     return _mpg_select(kpi, "truck_id")
 
 
-MPG_TRUCK_MONTHLY_SQL = """
-WITH monthly AS (
-    SELECT truck_id, CAST(date_trunc('month', dispatch_date) AS DATE) AS dispatch_month,
-           COUNT(trip_id) AS monthly_trip_completed,
-           CAST(SUM(actual_distance_miles) AS DECIMAL(22,2)) AS monthly_miles,
-           CAST(SUM(fuel_gallons_used) AS DECIMAL(22,2)) AS monthly_gallons
-    FROM trips GROUP BY 1, 2 HAVING truck_id IS NOT NULL
-), yearly AS (
-    SELECT *, CAST(date_trunc('year', dispatch_month) AS DATE) AS dispatch_year,
-           CAST(SUM(monthly_trip_completed) OVER y AS BIGINT) AS yearly_trip_completed,
-           CAST(SUM(monthly_miles) OVER y AS DECIMAL(22,2)) AS yearly_miles,
-           CAST(SUM(monthly_gallons) OVER y AS DECIMAL(22,2)) AS yearly_gallons
-    FROM monthly
-    WINDOW y AS (PARTITION BY date_trunc('year', dispatch_month))
-)
-SELECT truck_id, dispatch_month, monthly_trip_completed, monthly_miles, monthly_gallons,
-       CAST(monthly_miles * 100 AS DOUBLE) / NULLIF(CAST(monthly_gallons * 100 AS DOUBLE), 0) AS monthly_mpg,
-       dispatch_year, yearly_trip_completed, yearly_miles, yearly_gallons,
-       CAST(yearly_miles * 100 AS DOUBLE) / NULLIF(CAST(yearly_gallons * 100 AS DOUBLE), 0) AS year_mpg
-FROM yearly
-ORDER BY truck_id NULLS FIRST, dispatch_month NULLS FIRST
+_TRUCK_MONTHS_BESIDE_YEARS_SQL = """
+WITH driven AS (
+    SELECT truck_id, dispatch_date - CAST(day(dispatch_date) - 1 AS INTEGER) AS month, year(dispatch_date) AS year,
+           actual_distance_miles AS miles, fuel_gallons_used AS gallons
+    FROM trips WHERE truck_id IS NOT NULL),
+years AS (SELECT {year_key}, count(*) AS trips, sum(miles) AS miles, sum(gallons) AS gallons FROM driven GROUP BY ALL)
+SELECT m.truck_id, m.month AS dispatch_month, count(*) AS monthly_trip_completed,
+       sum(m.miles)::DECIMAL(22,2) AS monthly_miles, sum(m.gallons)::DECIMAL(22,2) AS monthly_gallons,
+       (sum(m.miles) * 100)::DOUBLE / nullif((sum(m.gallons) * 100)::DOUBLE, 0) AS monthly_mpg,
+       make_date(m.year, 1, 1) AS dispatch_year, any_value(y.trips) AS yearly_trip_completed,
+       any_value(y.miles)::DECIMAL(22,2) AS yearly_miles, any_value(y.gallons)::DECIMAL(22,2) AS yearly_gallons,
+       (any_value(y.miles) * 100)::DOUBLE / nullif((any_value(y.gallons) * 100)::DOUBLE, 0) AS year_mpg
+FROM driven m JOIN years y ON {same_year}
+GROUP BY m.truck_id, m.month, m.year ORDER BY m.truck_id, m.month NULLS FIRST
 """
+"""Each truck's months beside a year's totals: of all trucks, or of the truck alone."""
+
+MPG_TRUCK_MONTHLY_SQL = _TRUCK_MONTHS_BESIDE_YEARS_SQL.format(
+    year_key="year", same_year="m.year IS NOT DISTINCT FROM y.year")
 
 
 def mpg_truck_monthly_own_year(trips: DataFrame) -> DataFrame:
@@ -120,9 +117,8 @@ def mpg_truck_monthly_own_year(trips: DataFrame) -> DataFrame:
     return _mpg_select(kpi, "truck_id")
 
 
-MPG_TRUCK_MONTHLY_OWN_YEAR_SQL = MPG_TRUCK_MONTHLY_SQL.replace(
-    "PARTITION BY date_trunc('year', dispatch_month)",
-    "PARTITION BY truck_id, date_trunc('year', dispatch_month)")
+MPG_TRUCK_MONTHLY_OWN_YEAR_SQL = _TRUCK_MONTHS_BESIDE_YEARS_SQL.format(
+    year_key="truck_id, year", same_year="m.truck_id = y.truck_id AND m.year IS NOT DISTINCT FROM y.year")
 
 
 def mpg_truck_listings(trips: DataFrame, k: int = 5) -> DataFrame:
@@ -137,19 +133,15 @@ def mpg_truck_bottom5(trips: DataFrame, k: int = 5) -> DataFrame:
 
 
 MPG_TRUCK_BOTTOM5_SQL = """
-WITH monthly AS (
-    SELECT truck_id, CAST(date_trunc('month', dispatch_date) AS DATE) AS dispatch_month,
-           CAST(SUM(actual_distance_miles) * 100 AS DOUBLE)
-               / NULLIF(CAST(SUM(fuel_gallons_used) * 100 AS DOUBLE), 0) AS mpg
-    FROM trips GROUP BY 1, 2 HAVING truck_id IS NOT NULL
-), ranked AS (
-    SELECT truck_id, RANK() OVER (PARTITION BY dispatch_month ORDER BY mpg ASC NULLS FIRST) AS rnk
-    FROM monthly
-)
-SELECT truck_id, COUNT(*) AS in_bottom_5
-FROM ranked WHERE rnk <= 5
-GROUP BY truck_id
-ORDER BY in_bottom_5 DESC, truck_id
+WITH figures AS (
+    SELECT truck_id, strftime(dispatch_date, '%Y-%m') AS month,
+           -- An unknown figure is lower than every known one.
+           coalesce((sum(actual_distance_miles) * 100)::DOUBLE / nullif((sum(fuel_gallons_used) * 100)::DOUBLE, 0), -1) AS mpg
+    FROM trips WHERE truck_id IS NOT NULL GROUP BY ALL)
+SELECT truck_id, count(*) AS in_bottom_5
+FROM figures f
+WHERE (SELECT count(*) FROM figures o WHERE o.month IS NOT DISTINCT FROM f.month AND o.mpg < f.mpg) < 5
+GROUP BY truck_id ORDER BY count(*) DESC, truck_id
 """
 
 

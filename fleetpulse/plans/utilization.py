@@ -140,23 +140,16 @@ def utilization_driver_bottom5(trips: DataFrame, drivers: DataFrame, k: int = 5,
 
 
 UTILIZATION_DRIVER_BOTTOM5_SQL = """
-WITH monthly AS (
-    SELECT driver_id, CAST(date_trunc('month', dispatch_date) AS DATE) AS dispatch_month,
-           CAST(SUM(actual_duration_hours) * 100 AS DOUBLE)
-               / NULLIF(CAST((SUM(actual_duration_hours) + SUM(idle_time_hours)) * 100 AS DOUBLE), 0)
-               AS utilization
-    FROM trips WHERE driver_id IS NOT NULL GROUP BY 1, 2
-), ranked AS (
-    SELECT driver_id, dispatch_month,
-           RANK() OVER (PARTITION BY dispatch_month ORDER BY utilization ASC NULLS FIRST) AS rnk
-    FROM monthly
-)
-SELECT r.driver_id, COUNT(*) AS in_bottom_5,
-       CAST(2024 - YEAR(d.hire_date) AS INTEGER) AS years_working
-FROM ranked r LEFT JOIN drivers d ON r.driver_id = d.driver_id
-WHERE r.rnk <= 5
-GROUP BY r.driver_id, d.hire_date
-ORDER BY in_bottom_5 DESC, r.driver_id
+WITH hours AS (
+    SELECT driver_id, strftime(dispatch_date, '%Y-%m') AS month,
+           sum(actual_duration_hours) * 100 AS working, sum(idle_time_hours) * 100 AS idle
+    FROM trips WHERE driver_id IS NOT NULL GROUP BY ALL),
+-- An unknown share is lower than every known one.
+figures AS (SELECT driver_id, month, coalesce(working::DOUBLE / nullif((working + idle)::DOUBLE, 0), -1) AS used FROM hours)
+SELECT driver_id, count(*) AS in_bottom_5, (2024 - any_value(year(hire_date)))::INTEGER AS years_working
+FROM figures f LEFT JOIN drivers USING (driver_id)
+WHERE (SELECT count(*) FROM figures o WHERE o.month IS NOT DISTINCT FROM f.month AND o.used < f.used) < 5
+GROUP BY driver_id ORDER BY count(*) DESC, driver_id
 """
 
 
