@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.plans import (
     approx,
     batch,
+    changes,
     events,
     fuel,
     fuel_effects,
     incremental,
     listings,
+    luck,
     maintenance,
     on_time,
     pools,
@@ -399,3 +401,20 @@ def driver_route_assignment(spark: SparkSession, location: str) -> DataFrame:
 
 def preventable_incident_terms(spark: SparkSession, location: str) -> DataFrame:
     return safety.preventable_incident_terms(read_table(spark, location, "safety_incidents"))
+
+
+def repair_lifetimes(spark: SparkSession, location: str) -> DataFrame:
+    return maintenance.repair_lifetimes(read_table(spark, location, "trips"), read_table(spark, location, "maintenance_records"))
+
+
+def route_schedule_review(spark: SparkSession, location: str) -> DataFrame:
+    return routes.route_schedule_review(
+        *(read_table(spark, location, name) for name in ("routes", "trip_routes", "trips", "delivery_events")))
+
+
+def kpi_change_breakdown(spark: SparkSession, location: str) -> DataFrame:
+    return changes.kpi_change_breakdown(read_table(spark, location, "trips"), read_table(spark, location, "delivery_events"))
+
+
+def on_time_bottom5_chance(spark: SparkSession, location: str) -> DataFrame:
+    return luck.on_time_bottom5_chance(read_table(spark, location, "trips"), read_table(spark, location, "delivery_events"))

@@ -13,7 +13,7 @@ from fleetpulse.functions.ratios import exact_ratio
 from fleetpulse.functions.text import folded_key
 from fleetpulse.operators.ranking import overall_rank
 from fleetpulse.operators.rollup import keyed_union_rollup
-from fleetpulse.operators.running import totals_up_to
+from fleetpulse.operators.running import totals_in_order, totals_up_to
 
 EFFECT_DAYS = 90
 CURRENT_YEAR = 2024
@@ -78,22 +78,29 @@ FROM sides WHERE gb > 0 AND ga > 0 GROUP BY service_type ORDER BY service_type
 """
 
 
-def truck_maintenance_due(trips: DataFrame, maintenance_records: DataFrame) -> DataFrame:
-    """Per truck and kind of service: miles since the last one, and whether the next is due.
+def service_spans(trips: DataFrame, maintenance_records: DataFrame) -> DataFrame:
+    """Per service: ``driven``, the truck's hundredths of miles until its next of that kind, or so far if ``open``.
 
-    It is due when the truck has driven more than the usual interval: the mean miles
-    between two successive services of that kind, over all trucks. Services of one
-    kind on one day count once. Trips without date or miles add nothing.
+    Services of one kind on one day count once. Trips without date or miles add nothing.
     """
     miles = trips.select("truck_id", F.col("dispatch_date").alias("service_date"), _hundredths("actual_distance_miles").alias("miles"))
     services = known_services(maintenance_records).drop("services")
     # A last point after all trips gives each truck's mileage today.
     ends = services.select("truck_id", "service_type").distinct().withColumn("service_date", F.lit("9999-12-31").cast("date"))
     own = Window.partitionBy("truck_id", "service_type").orderBy("service_date")
-    spans = (totals_up_to(miles, services.unionByName(ends), "truck_id", "service_date", ["miles"])
-             .select("truck_id", "service_type", F.lag("service_date").over(own).alias("since"),
-                     (F.col("miles") - F.lag("miles").over(own)).alias("driven"), F.lead("miles").over(own).isNull().alias("open"))
-             .where("since is not null"))
+    return (totals_up_to(miles, services.unionByName(ends), "truck_id", "service_date", ["miles"])
+            .select("truck_id", "service_type", F.lag("service_date").over(own).alias("since"),
+                    (F.col("miles") - F.lag("miles").over(own)).alias("driven"), F.lead("miles").over(own).isNull().alias("open"))
+            .where("since is not null"))
+
+
+def truck_maintenance_due(trips: DataFrame, maintenance_records: DataFrame) -> DataFrame:
+    """Per truck and kind of service: miles since the last one, and whether the next is due.
+
+    It is due when the truck has driven more than the usual interval: the mean miles
+    between two successive services of that kind, over all trucks.
+    """
+    spans = service_spans(trips, maintenance_records)
     usual = (spans.groupBy("service_type")
              .agg(F.sum(F.when(~F.col("open"), F.col("driven"))).alias("total"), F.count_if(~F.col("open")).alias("intervals"))
              .select("service_type", exact_ratio("total", F.col("intervals") * 100, 0).alias("usual_miles")))
@@ -173,3 +180,42 @@ SELECT f.truck_id, model, age_years, miles::DECIMAL(22,2), mpg, maintenance_cost
        CASE WHEN p.total IS NOT NULL THEN 1 + (SELECT count(*) FROM places o WHERE o.total < p.total) END AS priority
 FROM figures f LEFT JOIN places p USING (truck_id) ORDER BY priority NULLS LAST, f.truck_id
 """
+
+
+def repair_lifetimes(trips: DataFrame, maintenance_records: DataFrame) -> DataFrame:
+    """Per kind of service: the share of trucks still running without another after so many miles.
+
+    Trucks whose next service is still to come count as running for the miles they have
+    driven (the Kaplan-Meier estimate), so long-lived repairs are not underrated.
+    """
+    spans = (service_spans(trips, maintenance_records).groupBy("service_type", "driven")
+             .agg(F.count("*").alias("services"), F.count_if(~F.col("open")).alias("returned")))
+    # From the longest span down, the running total is the number of services that lasted as long.
+    at_risk = totals_in_order(spans.withColumn("down", -F.col("driven")), "service_type", "down", "services", "at_risk")
+    factor = F.when(F.col("returned") < F.col("at_risk"), F.log(1 - F.col("returned") / F.col("at_risk"))).otherwise(F.lit(0.0))
+    curve = totals_in_order(at_risk.where("returned > 0").withColumn("factor", factor), "service_type", "driven", "factor", "sum")
+    return (curve.select("service_type", (F.col("driven").cast("decimal(24,0)") / 100).cast(TOTAL).alias("miles"), "at_risk", "returned",
+                         F.when(F.col("returned") < F.col("at_risk"), F.exp("sum")).otherwise(0.0).alias("share_running"))
+            .orderBy("service_type", "miles"))
+
+
+REPAIR_LIFETIMES_SQL = """
+WITH services AS (
+    SELECT DISTINCT truck_id, lower(trim(service_type)) AS service_type, service_date AS since
+    FROM maintenance_records
+    WHERE truck_id IS NOT NULL AND service_date IS NOT NULL AND service_type IS NOT NULL),
+spans AS (SELECT *, lead(since) OVER (PARTITION BY truck_id, service_type ORDER BY since) AS upto FROM services),
+lives AS (
+    SELECT s.truck_id, s.service_type, s.since, s.upto, coalesce(sum(t.actual_distance_miles), 0)::DECIMAL(22,2) AS miles
+    FROM spans s LEFT JOIN trips t ON t.truck_id = s.truck_id AND t.dispatch_date > s.since
+                                  AND (s.upto IS NULL OR t.dispatch_date <= s.upto)
+    GROUP BY ALL),
+steps AS (
+    SELECT l.service_type, l.miles, count(*) AS returned,
+           (SELECT count(*) FROM lives o WHERE o.service_type = l.service_type AND o.miles >= l.miles) AS at_risk
+    FROM lives l WHERE upto IS NOT NULL GROUP BY 1, 2)
+SELECT service_type, miles, at_risk, returned,
+       (SELECT product(1 - o.returned::DOUBLE / o.at_risk) FROM steps o
+        WHERE o.service_type = s.service_type AND o.miles <= s.miles) AS share_running
+FROM steps s ORDER BY service_type, miles
+"""

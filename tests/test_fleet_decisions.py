@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from fleetpulse.operators.ranking import overall_rank
-from fleetpulse.plans import fuel_effects, maintenance, routes, safety
+from fleetpulse.plans import changes, fuel_effects, luck, maintenance, on_time, routes, safety
 from fleetpulse.sources.schemas import SAFETY_INCIDENTS_SCHEMA, TRIPS_SCHEMA
 from fleetpulse.sources.tables import read_table
 from tests.oracle import assert_same_rows, duckdb_over
@@ -21,6 +21,10 @@ CASES = {
                               maintenance.TRUCK_MAINTENANCE_DUE_SQL),
     "truck_replacement_priority": (maintenance.truck_replacement_priority, ("trips", "trucks", "maintenance_records"),
                                    maintenance.TRUCK_REPLACEMENT_PRIORITY_SQL),
+    "repair_lifetimes": (maintenance.repair_lifetimes, ("trips", "maintenance_records"), maintenance.REPAIR_LIFETIMES_SQL),
+    "route_schedule_review": (routes.route_schedule_review, ("routes", "trip_routes", "trips", "delivery_events"),
+                              routes.ROUTE_SCHEDULE_REVIEW_SQL),
+    "kpi_change_breakdown": (changes.kpi_change_breakdown, ("trips", "delivery_events"), changes.KPI_CHANGE_BREAKDOWN_SQL),
     "preventable_incident_terms": (safety.preventable_incident_terms, ("safety_incidents",), safety.PREVENTABLE_INCIDENT_TERMS_SQL),
 }
 
@@ -128,3 +132,27 @@ def test_overall_rank_counts_lower_rows_in_all_ranges(spark):
     values = [i * i % 101 for i in range(2000)]
     ranked = overall_rank(spark.createDataFrame([(v,) for v in values], "v int").repartition(7), "v", "place").collect()
     assert sorted(map(tuple, ranked)) == sorted((v, 1 + sum(w < v for w in values)) for v in values)
+
+
+def test_luck_equals_dealing_the_flags_delivery_by_delivery(spark, data_root):
+    trips, events, drivers = (read_table(spark, f"{data_root}/sf0.001", name) for name in ("trips", "delivery_events", "drivers"))
+    got = {r.driver_id: (r.in_bottom_5, r.luck_chance) for r in luck.on_time_bottom5_chance(trips, events, k=2).collect()}
+    assert {d: n for d, (n, _) in got.items()} == {
+        r.driver_id: r.in_bottom_5 for r in on_time.on_time_driver_bottom5(trips, events, drivers, k=2).collect()}
+    months = defaultdict(lambda: defaultdict(list))
+    known = trips.where("driver_id is not null").select("trip_id", "driver_id", "dispatch_date")
+    for r in known.join(events.select("trip_id", "on_time_flag"), "trip_id", "left").collect():
+        own = months[r.dispatch_date and (r.dispatch_date.year, r.dispatch_date.month)][r.driver_id]
+        own += [r.on_time_flag] if r.on_time_flag is not None else []
+    draw, deals = np.random.default_rng(5), 4000
+    listed = defaultdict(lambda: np.zeros(deals, int))
+    for own in months.values():
+        flags = np.tile(np.array([f for x in own.values() for f in x], float), (deals, 1))
+        flags, at, rates = draw.permuted(flags, axis=1), 0, {}
+        for driver, x in own.items():
+            rates[driver] = flags[:, at:at + len(x)].mean(axis=1) if x else np.full(deals, -1.0)
+            at += len(x)
+        for driver, rate in rates.items():
+            listed[driver] += sum((other < rate - 1e-12).astype(int) for other in rates.values()) < 2
+    for driver, (n, chance) in got.items():
+        assert chance == pytest.approx((listed[driver] >= n).mean(), abs=0.035)
