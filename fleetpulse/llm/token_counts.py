@@ -5,10 +5,16 @@ no piece of the vocabulary crosses. The distinct pre-tokens of a batch are held
 together as one ragged numpy array of symbols. In each step every pre-token
 joins its pair of lowest rank, all of them at once, until no pair is left; the
 symbols that survive are its tokens. Only counts are kept.
+
+Text without spaces, such as encoded data, is one long pre-token. It is cut between
+characters that are neighbours in no piece, as no join can cross there. What is still
+very long, such as a row of equal signs, is joined pair by pair from a queue.
 """
 
 from __future__ import annotations
 
+import heapq
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -22,6 +28,8 @@ NONE = np.iinfo(np.int32).max
 REMEMBERED = 400_000
 """Counts of this many pre-tokens are remembered between batches."""
 TEXTS_AT_ONCE = 1000
+LONG = 1000
+"""Parts of more characters than this are joined pair by pair."""
 
 
 class PieceRanks:
@@ -54,6 +62,9 @@ class PieceRanks:
         letters = sorted(s for s in symbols if len(s) == 1)
         self.characters = np.array([ord(s) for s in letters], np.uint32)
         self.numbers = np.array([number[s] for s in letters], np.int32)
+        pairs = {ord(a) << 32 | ord(b) for piece in pieces for a, b in itertools.pairwise(piece)}
+        self.merges: dict[int, tuple[int, int]] = {}
+        self.neighbours = np.array(sorted(pairs), np.int64)
         # Tokens of a symbol that no merge takes up: one for a piece, else one for each of its bytes.
         self.tokens = np.array([0] + [1 if s in pieces else len(s.encode()) for s in symbols], np.int64)
         # A merge can be applied everywhere at once if what it makes has no merge of the same or a lower rank.
@@ -73,12 +84,53 @@ class PieceRanks:
     def count(self, words: list[str]) -> np.ndarray:
         """Tokens of each pre-token; none may be empty."""
         codes = np.frombuffer("".join(words).encode("utf-32-le", "replace"), np.uint32)
+        starts = np.zeros(len(codes) + 1, bool)
+        ends = np.cumsum([len(w) for w in words])
+        starts[0] = starts[ends] = True
+        pairs = codes[:-1].astype(np.int64) << 32 | codes[1:]
+        at = np.minimum(np.searchsorted(self.neighbours, pairs), len(self.neighbours) - 1)
+        starts[1:-1] |= self.neighbours[at] != pairs
+        parts = np.flatnonzero(starts)
+        counts = self._count_parts(codes, np.diff(parts))
+        return np.add.reduceat(counts, np.searchsorted(parts, ends - [len(w) for w in words]))
+
+    def _joined_in_turn(self, symbols: list[int]) -> list[int]:
+        """The symbols that survive when the pair of lowest rank, the first of equals, is joined until none is left."""
+        if not self.merges:
+            self.merges = dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.joined.tolist(), strict=True), strict=True))
+        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+        # A joined symbol stays at the place of its first part; the place of the second holds 0.
+        queue = [(found[0], at, found[1]) for at, (a, b) in enumerate(itertools.pairwise(symbols))
+                 if (found := self.merges.get(a << 32 | b))]
+        heapq.heapify(queue)
+        while queue:
+            rank, at, joined = heapq.heappop(queue)
+            right = after[at]
+            if right == len(symbols) or self.merges.get(symbols[at] << 32 | symbols[right]) != (rank, joined):
+                continue
+            symbols[at], symbols[right], after[at] = joined, 0, after[right]
+            if after[at] < len(symbols):
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < len(symbols):
+                    found = self.merges.get(symbols[left] << 32 | symbols[after[left]])
+                    if found:
+                        heapq.heappush(queue, (found[0], left, found[1]))
+        return symbols
+
+    def _count_parts(self, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Tokens of each of the parts, of ``sizes`` characters, that follow each other in ``codes``."""
         at = np.minimum(np.searchsorted(self.characters, codes), len(self.characters) - 1)
         known = self.characters[at] == codes
         width = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
         symbols = np.where(known, self.numbers[at], 0)
-        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
-        counts = np.bincount(word, np.where(known, 0, width), len(words)).astype(np.int64)
+        word = np.repeat(np.arange(len(sizes)), sizes)
+        counts = np.bincount(word, np.where(known, 0, width), len(sizes)).astype(np.int64)
+        ends = np.cumsum(sizes)
+        for part in np.flatnonzero(sizes > LONG):
+            counts[part] += self.tokens[self._joined_in_turn(symbols[ends[part] - sizes[part]:ends[part]].tolist())].sum()
+        short = sizes[word] <= LONG
+        word, symbols = word[short], symbols[short]
         ranks, joined = self._pair_ranks(symbols[:-1], symbols[1:])
         ranks[word[:-1] != word[1:]] = NONE
         ranks, joined = np.append(ranks, NONE), np.append(joined, 0)
@@ -89,7 +141,7 @@ class PieceRanks:
             done = lowest == NONE
             if done.any():
                 ended = np.repeat(done, spans)
-                counts += np.bincount(word[ended], self.tokens[symbols[ended]], len(words)).astype(np.int64)
+                counts += np.bincount(word[ended], self.tokens[symbols[ended]], len(sizes)).astype(np.int64)
                 word, symbols, ranks, joined = (x[~ended] for x in (word, symbols, ranks, joined))
                 lowest, spans = lowest[~done], spans[~done]
                 if not len(word):

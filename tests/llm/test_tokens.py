@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -26,7 +28,11 @@ TRICKY = ["<s>a</s> <|endoftext|> b", "  two  spaces ", "tab\t\ttab \n\n x", "
 
 
 def test_counts_equal_the_library(spark):
-    texts = odd_texts() + TRICKY
+    draw = random.Random(4)
+    # Made-up text without spaces: encoded data and long rows of one character.
+    unbroken = [base64.b64encode(draw.randbytes(300_000)).decode(), "=" * 100_000, "ab" * 20_000, " " * 5_000 + "x", "漢字" * 3_000,
+                *("".join(draw.choices("aabe=", k=draw.randrange(900, 1200))) for _ in range(40))]
+    texts = odd_texts() + TRICKY + unbroken
     model = sentencepiece.SentencePieceProcessor(model_file=_file("piece_bpe_32k.model"))
     got = {r.doc_id: (r.n_bytes, r.n_tokens, r.over_limit)
            for r in token_counts(documents(spark, texts), _file("piece_bpe_32k.model"), limit=50).collect()}
