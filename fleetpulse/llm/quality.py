@@ -1,24 +1,22 @@
 """Quality rules: does a text look like its language?
 
 Two histograms describe a document: the classes of its characters, and its use of
-the most common words of its language. Both are compared with the mean of all
-acceptable documents of that language by Jensen-Shannon distance (0: alike, 1:
-nothing in common). Short texts vary by chance, so each comparison has a least
-length. Plain counts come first and reject what is too short or repeats itself.
+the most common words of its language. Both are compared with what is usual in that
+language by Jensen-Shannon distance (0: alike, 1: nothing in common). The references
+are general figures, not learned from the documents, so a corpus full of junk can't
+set them. Short texts vary by chance, so each comparison has a least length. Plain
+counts come first and reject what is too short or repeats itself.
 
 Everything here is built-in column functions; a document is one row throughout.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.session import checkpoint_root, shared_work_dir
-
 MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW = 20, 30, 8
 MIN_CHARS_COMPARED, MAX_CHAR_DISTANCE = 200, 0.3
 MIN_WORDS_COMPARED, MAX_WORD_DISTANCE, CHANCE = 100, 0.15, 1.5
@@ -32,6 +30,18 @@ COMMON_WORDS = {
     "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un"],
 }
 N_COMMON = 12
+WORD_SHARES = [0.06 / rank for rank in range(1, N_COMMON + 1)]
+"""Shares of a language's most common words: by Zipf's law the second has half the first's, and so on."""
+
+# Usual shares of characters in prose: capitals, digits, sentence marks, other marks, white space.
+CHARACTER_SHARES = {
+    "en": [0.03, 0.005, 0.025, 0.002, 0.17],
+    "fr": [0.03, 0.005, 0.035, 0.002, 0.17],
+    "de": [0.05, 0.005, 0.025, 0.002, 0.15],
+    "es": [0.03, 0.005, 0.025, 0.002, 0.17],
+}
+OTHER_SHARES = [0.03, 0.01, 0.05, 0.002, 0.0]
+"""For all other languages. Some write without spaces, so spaces count as letters."""
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -85,8 +95,9 @@ def text_measures(documents: DataFrame) -> DataFrame:
     words and, last, all other words.
     """
     text = F.coalesce("text", F.lit(""))
+    # The same words follow as they stand at the beginning of a sentence.
     lists = F.create_map(*(x for lang, words in COMMON_WORDS.items()
-                           for x in (F.lit(lang), F.array(*map(F.lit, words)))))
+                           for x in (F.lit(lang), F.array(*map(F.lit, [*words, *map(str.capitalize, words)])))))
     common = F.coalesce(lists[F.coalesce("lang", F.lit(""))], F.expr("cast(array() as array<string>)"))
     rows = documents.withColumn("measures", F.struct(text.alias("text"), common.alias("common")))
 
@@ -96,7 +107,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
         known = F.filter(F.transform(words, lambda w: F.array_position(F.col("measures.common"), w)), lambda at: at > 0)
         hits = _once(known, lambda found: F.transform(F.sequence(F.lit(1), F.lit(N_COMMON)), lambda i: F.size(
-            F.filter(found, lambda at: at == i)).cast("long")))
+            F.filter(found, lambda at: (at - 1) % N_COMMON == i - 1)).cast("long")))
         return F.struct(
             F.size(words).cast("long").alias("n_words"), word_chars.alias("word_chars"),
             (F.length(rest) - F.length(F.regexp_replace(rest, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
@@ -111,28 +122,11 @@ def text_measures(documents: DataFrame) -> DataFrame:
                                              lambda found: measured(found.words, found.rest)))
 
 
-BASE_FAILED = (f"measures.n_words < {MIN_WORDS} "
-               f"or 100 * measures.n_repeat_words > {MAX_REPEATED_PERCENT} * measures.n_words")
-
-
 def _shares(counts: Column) -> Column:
     return _once(F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b),
                  lambda total: F.transform(counts, lambda n: F.when(total > 0, n / total).otherwise(0.0)))
 
 
-def language_references(measured: DataFrame) -> DataFrame:
-    """Per ``lang``, the mean shares of both histograms over documents that pass the plain rules.
-
-    One row per language; documents without a language have a reference of their own.
-    """
-    rows = (measured.where(~F.expr(BASE_FAILED)).where(F.col("measures.n_words") >= MIN_WORDS_COMPARED)
-            .select("lang", _shares(F.col("measures.char_classes")).alias("chars"),
-                    _shares(F.col("measures.common")).alias("words")))
-    mean = lambda name, size: F.array(*(F.avg(F.col(name)[i]) for i in range(size)))
-    return rows.groupBy(F.col("lang").alias("reference_lang")).agg(
-        mean("chars", 6).alias("reference_chars"), mean("words", N_COMMON + 1).alias("reference_words"))
-
-
 def jensen_shannon_distance(p: Column, q: Column) -> Column:
     """Distance of two histograms given as arrays of shares, between 0 and 1."""
     part = lambda a, m: F.when(a > 0, a * F.log2(a / m)).otherwise(0.0)
@@ -140,20 +134,33 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda x, y: x + y) / 2, F.lit(0.0)))
 
 
-def judged(measured: DataFrame, references: DataFrame) -> DataFrame:
-    """Add ``base_failed``, both distances (null: too short to compare) and ``kept``."""
-    rows = measured.join(references, F.col("lang").eqNullSafe(F.col("reference_lang")), "left")
-    chars = F.when(F.col("measures.word_chars") >= MIN_CHARS_COMPARED, jensen_shannon_distance(
-        _shares(F.col("measures.char_classes")), F.col("reference_chars")))
-    words = F.when(F.col("measures.n_words") >= MIN_WORDS_COMPARED, jensen_shannon_distance(
-        _shares(F.col("measures.common")), F.col("reference_words")))
-    return (rows.withColumn("base_failed", F.expr(BASE_FAILED)).withColumn("char_distance", chars)
-            .withColumn("word_distance", words)
-            .withColumn("kept", ~F.col("base_failed")
-                        & (F.coalesce("char_distance", F.lit(0.0)) <= MAX_CHAR_DISTANCE)
-                        & (F.coalesce("word_distance", F.lit(0.0))
-                           <= MAX_WORD_DISTANCE + CHANCE / F.sqrt(F.greatest("measures.n_words", F.lit(1)))))
-            .drop("reference_lang", "reference_chars", "reference_words"))
+def _whole(shares: list[float]) -> list[float]:
+    """The shares and, last, what they leave."""
+    return [*shares, 1 - sum(shares)]
+
+
+def judged(measured: DataFrame) -> DataFrame:
+    """Add ``verdict``: ``base_failed``, both distances (null: too short to compare) and ``kept``."""
+    lang = F.coalesce("lang", F.lit(""))
+    array = lambda shares: F.array(*map(F.lit, shares))
+    usual = F.create_map(*(x for name, shares in CHARACTER_SHARES.items() for x in (F.lit(name), array(_whole(shares)))))
+    listed = lang.isin(*CHARACTER_SHARES)
+    spaces_as_letters = lambda c: F.array(c[0], c[1], c[2], c[3], F.lit(0).cast("long"), c[4] + c[5])
+
+    def distances(m: Column) -> Column:
+        chars = F.when(listed, jensen_shannon_distance(_shares(m.char_classes), usual[lang])).otherwise(
+            jensen_shannon_distance(_shares(spaces_as_letters(m.char_classes)), array(_whole(OTHER_SHARES))))
+        words = jensen_shannon_distance(_shares(m.common), array(_whole(WORD_SHARES)))
+        failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEATED_PERCENT * m.n_words)
+        return F.struct(failed.alias("base_failed"), F.when(m.word_chars >= MIN_CHARS_COMPARED, chars).alias("char_distance"),
+                        F.when(listed & (m.n_words >= MIN_WORDS_COMPARED), words).alias("word_distance"),
+                        (MAX_WORD_DISTANCE + CHANCE / F.sqrt(F.greatest(m.n_words, F.lit(1)))).alias("limit"))
+
+    def kept(d: Column) -> Column:
+        return F.struct(d.base_failed, d.char_distance, d.word_distance, (
+            ~d.base_failed & (F.coalesce(d.char_distance, F.lit(0.0)) <= MAX_CHAR_DISTANCE)
+            & (F.coalesce(d.word_distance, F.lit(0.0)) <= d.limit)).alias("kept"))
+    return measured.withColumn("verdict", _once(_once(F.col("measures"), distances), kept))
 
 
 def quality_verdicts(documents: DataFrame) -> DataFrame:
@@ -161,31 +168,21 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
 
     ``documents`` has ``doc_id``, ``text`` and ``lang``; other columns are ignored.
     A null text counts as empty and fails for having too few words. Languages
-    without a word list are compared by characters only. An empty table gives an
-    empty result.
+    without a word list are compared by characters only. Repeated rows are judged
+    each. An empty table gives an empty result.
     """
-    checkpoint_root(documents.sparkSession)
-    measured = text_measures(documents.select("doc_id", "lang", "text")).select("doc_id", "lang", "measures").checkpoint()
-    return judged(measured, language_references(measured)).select(
+    measured = text_measures(documents.select("doc_id", "lang", "text")).select("doc_id", "lang", "measures")
+    return judged(measured).select(
         "doc_id", *(F.col(f"measures.{name}") for name in (
             "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
-        "base_failed", "kept", "char_distance", "word_distance")
+        *(F.col(f"verdict.{name}") for name in ("base_failed", "kept", "char_distance", "word_distance")))
 
 
 def good_documents(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that the rules keep, with their columns unchanged.
 
-    A verdict depends on language and text alone. So only the measures and a digest
-    of both are stored in the shared folder, and rows are dropped by the digests of
-    rejected texts. Spark broadcasts these where they are few and shuffles otherwise.
+    Every row is judged by itself, as in ``quality_verdicts``, and nothing is shuffled.
     """
-    spark = documents.sparkSession
-    folder = shared_work_dir(spark, "text_measures", uuid.uuid4().hex)
-    digest = (F.xxhash64("lang", "text"), F.crc32(F.coalesce("text", F.lit(""))))
-    rows = documents.select("lang", "text", digest[0].alias("digest"), digest[1].alias("checksum"))
-    text_measures(rows).select("lang", "digest", "checksum", "measures").write.parquet(f"{folder}/measures")
-    measured = spark.read.parquet(f"{folder}/measures")
-    (judged(measured, language_references(measured)).where("not kept").select("digest", "checksum").distinct()
-     .write.parquet(f"{folder}/rejected"))
-    rejected = spark.read.parquet(f"{folder}/rejected")
-    return documents.join(rejected, (digest[0] == rejected.digest) & (digest[1] == rejected.checksum), "left_anti")
+    row = F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("row")
+    kept = judged(text_measures(documents.select("lang", "text", row))).where("verdict.kept")
+    return kept.select(*(F.col(f"row.`{name}`").alias(name) for name in documents.columns))

@@ -14,6 +14,15 @@ def prose(seed: int, n_words: int) -> str:
     return " ".join(draw.choice(WORDS) + str(draw.randrange(200)) * (draw.random() < 0.6) for _ in range(n_words))
 
 
+def english(seed: int, n_words: int) -> str:
+    """Invented sentences with the most common English words about as frequent as in real ones."""
+    draw = random.Random(seed)
+    common = "the of and to in is that it for on was with".split()
+    rare = ["".join(draw.choices("aeinorstldmh", k=draw.randrange(3, 9))) for _ in range(n_words)]
+    words = [draw.choices(common, [1 / k for k in range(1, 13)])[0] if draw.random() < 0.19 else word for word in rare]
+    return " ".join(w.capitalize() if i % 11 == 0 else f"{w}." if i % 11 == 10 else w for i, w in enumerate(words))
+
+
 def documents(spark, texts):
     """Documents with these texts; ``size`` and ``part`` clash with names that operators use inside."""
     rows = [(i, text, ("en", None, "xx")[i % 3], None, None, 7, None) for i, text in enumerate(texts)]

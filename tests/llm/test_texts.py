@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
 import re
+import unicodedata
 import zlib
 from collections import Counter
 from datetime import date, timedelta
@@ -14,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import decontamination, language_model, pseudonyms, quality, sharding
-from tests.llm.rows import documents, odd_texts, prose
+from tests.llm.rows import documents, english, odd_texts, prose
 
 
 def _counts(text):
@@ -28,21 +30,62 @@ def _counts(text):
             len(repeated))
 
 
+def _distance(counts, shares):
+    own, usual = [n / sum(counts) for n in counts], [*shares, 1 - sum(shares)]
+    part = lambda a, m: a * math.log2(a / m) if a else 0
+    return math.sqrt(sum(part(a, (a + b) / 2) + part(b, (a + b) / 2) for a, b in zip(own, usual, strict=True)) / 2)
+
+
+def _distances(text, lang):
+    """Distances of characters and common words from the language, counted one by one."""
+    text = text or ""
+    words = [w for w in re.split(r"[\x20\x09-\x0D]+", text) if w]
+    letters = "".join(words)
+    kinds = Counter("mark" if c in ".,;:!?'\"()-" else {"Lu": "capital", "Nd": "digit"}.get(
+        unicodedata.category(c), "sign" if unicodedata.category(c)[0] in "SP" else "letter") for c in letters)
+    counts = [kinds["capital"], kinds["digit"], kinds["mark"], kinds["sign"], len(text) - len(letters), kinds["letter"]]
+    if lang not in quality.CHARACTER_SHARES:
+        counts = [*counts[:4], 0, counts[4] + counts[5]]
+    chars = _distance(counts, quality.CHARACTER_SHARES.get(lang, quality.OTHER_SHARES)) if len(letters) >= 200 else None
+    if lang not in quality.COMMON_WORDS or len(words) < 100:
+        return chars, None
+    common = [words.count(w) + words.count(w.capitalize()) for w in quality.COMMON_WORDS[lang]]
+    return chars, _distance([*common, len(words) - sum(common)], quality.WORD_SHARES)
+
+
 def test_quality_counts_and_verdicts(spark):
-    good = [prose(i, 300) for i in range(60)]
-    shouted = prose(99, 300).upper().replace(" ", "!! ")
-    texts = odd_texts() + good + [shouted, "\n".join([good[0]] * 3), "a\n\n a\na|b<"]
-    rows = {r.doc_id: r for r in quality.quality_verdicts(documents(spark, texts)).collect()}
+    good = [english(i, 300) for i in range(60)]
+    shouted = english(99, 300).upper().replace(" ", "!! ")
+    texts = odd_texts() + good + [shouted, "\n".join([good[0]] * 3), "a\n\n a\na|b<", "The Of And " * 3 + english(7, 150)]
+    table = documents(spark, texts)
+    lang = {r.doc_id: r.lang for r in table.collect()}
+    rows = {r.doc_id: r for r in quality.quality_verdicts(table).collect()}
     for i, text in enumerate(texts):
         r = rows[i]
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == _counts(text)
         assert r.base_failed == (r.n_words < 20 or 100 * r.n_repeat_words > 30 * r.n_words)
+        chars, words = _distances(text, lang[i])
+        assert r.char_distance == (chars and pytest.approx(chars)) and r.word_distance == (words and pytest.approx(words))
+        assert r.kept == (not r.base_failed and (chars or 0) <= quality.MAX_CHAR_DISTANCE and (words or 0) <= (
+            quality.MAX_WORD_DISTANCE + quality.CHANCE / math.sqrt(max(r.n_words, 1))))
     first = len(odd_texts())
     assert all(rows[i].kept for i in range(first, first + 60))
     assert not rows[first + 60].kept and not rows[first + 61].kept
     assert quality.quality_verdicts(documents(spark, [])).count() == 0
 
 
+def test_junk_that_is_alone_in_its_language_is_rejected(spark):
+    # Made-up junk: random signs, words of no language, and text in capitals.
+    draw = random.Random(1)
+    signs = " ".join("".join(draw.choices("#*$%&|<>=+^~", k=6)) for _ in range(300))
+    letters = " ".join("".join(draw.choices("bcdfgxyz", k=6)) for _ in range(600))
+    chinese = "".join(chr(draw.randrange(0x4E00, 0x5000)) + "，" * (i % 12 == 0) for i in range(900))
+    rows = [(1, signs, "pt"), (2, signs, None), (3, letters, "fr"), (4, english(1, 300), "en"), (5, english(2, 300), "pt"),
+            (6, " ".join(chinese[i:i + 30] for i in range(0, 900, 30)), "zh")]
+    verdicts = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in verdicts.where("kept").collect()} == {4, 5, 6}
+
+
 def test_pseudonyms_keep_the_format_and_can_be_undone(spark):
     # Made-up personal data and credentials.
     texts = [None, "", "plain 12345 text", "card 4111 1111 1111 1111, again 4111-1111-1111-1111", "not a card 4111111111111112",
@@ -182,7 +225,7 @@ def test_shards_are_even_and_grow_by_few_moves(spark, scratch_dir):
 
 
 def test_kept_documents_have_their_columns_unchanged(spark):
-    table = documents(spark, odd_texts() + [prose(i, 200) for i in range(20)])
+    table = documents(spark, odd_texts() + [english(i, 200) for i in range(20)])
     kept = {r.doc_id for r in quality.quality_verdicts(table).where("kept").collect()}
     good = quality.good_documents(table)
     assert good.columns == table.columns
