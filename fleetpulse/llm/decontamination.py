@@ -18,6 +18,7 @@ words are looked for by their exact word sequence.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,9 +51,13 @@ def _fingerprints(totals: np.ndarray, width: int) -> np.ndarray:
 
 
 class ItemIndex:
-    """Benchmark items by window length and fingerprint block, short ones by their word sequence."""
+    """Benchmark items by window length and fingerprint block, short ones by their word sequence.
 
-    def __init__(self, item_ids: list[int], texts: list[str], threshold: float, min_words: int = 1):
+    ``shared`` are shingles of several items of the whole benchmark, ascending, and ``holders`` how many hold each.
+    """
+
+    def __init__(self, item_ids: list[int], texts: list[str], threshold: float, min_words: int,
+                 shared: np.ndarray, holders: np.ndarray):
         words, bounds = hash_words(texts)
         self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for size in range(max(min_words, 1), MIN_ITEM_WORDS):
@@ -66,9 +71,10 @@ class ItemIndex:
         self.ids = np.array([i for i, _ in known], np.int64)
         self.sizes = np.array([len(w) for _, w in known], np.int64)
         shingles = [np.unique(combine(w, SHINGLE_WORDS)) for _, w in known]
-        values, counts = np.unique(np.concatenate(shingles or [words[:0]]), return_counts=True)
         # A shingle that many items share says less about each of them.
-        self.shingles = [(s, 1 / counts[np.searchsorted(values, s)]) for s in shingles]
+        shared, holders = np.append(shared, np.uint64(0)), np.append(holders, 1)
+        places = [np.searchsorted(shared[:-1], s) for s in shingles]
+        self.shingles = [(s, 1 / np.where(shared[at] == s, holders[at], 1)) for s, at in zip(shingles, places, strict=True)]
         self._set_seeds([w for _, w in known], threshold)
         self.by_width: dict[int, tuple] = {}
         widths = 1 << (np.frexp(self.sizes)[1] - 1)
@@ -191,6 +197,16 @@ def _found(index: ItemIndex, threshold: float):
     return run
 
 
+def _shingles_of_items(min_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, bounds = hash_words(batch.column("text").to_pylist())
+            own = [np.unique(combine(words[a:b], SHINGLE_WORDS)) for a, b in itertools.pairwise(bounds)
+                   if b - a >= max(min_words, MIN_ITEM_WORDS)]
+            yield pa.record_batch([pa.array(np.concatenate([*own, words[:0]]).view(np.int64))], ["shingle"])
+    return run
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
                     min_item_words: int = 1) -> DataFrame:
     """Every benchmark item that a document holds, in full or nearly.
@@ -205,12 +221,19 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float
     texts hold nothing; without documents or items the result is empty.
     """
     schema = "doc_id long, item_id long, similarity double, first_word long"
-    passes = benchmark.where("item_id is not null and text is not null").count() // ITEMS_AT_ONCE + 1
+    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
+    shingles = lambda rows: rows.select("text").mapInArrow(_shingles_of_items(min_item_words), "shingle long")
+    # Counted over the whole benchmark, so an item weighs the same however the benchmark is dealt out.
+    shared = shingles(items).groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    passes = items.count() // ITEMS_AT_ONCE + 1
     found = documents.sparkSession.createDataFrame([], schema)
     for number in range(passes):
-        part = (benchmark.where("item_id is not null and text is not null")
-                .where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).select("item_id", "text").toArrow())
-        index = ItemIndex(part.column("item_id").to_pylist(), part.column("text").to_pylist(), threshold, min_item_words)
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
+        known = shared.join(shingles(part), "shingle", "left_semi").toArrow()
+        values = known.column("shingle").to_numpy().view(np.uint64)
+        order, rows = np.argsort(values), part.toArrow()
+        index = ItemIndex(rows.column("item_id").to_pylist(), rows.column("text").to_pylist(), threshold, min_item_words,
+                          values[order], known.column("holders").to_numpy()[order])
         if len(index.ids) or index.short:
             found = found.unionByName(documents.select("doc_id", "text").mapInArrow(_found(index, threshold), schema))
     return found
@@ -221,6 +244,10 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float =
     """The rows of ``documents`` that hold no benchmark item, with their columns unchanged.
 
     Items of fewer than ``min_item_words`` words do not count, as they occur by chance.
+    Null and empty texts stay. Every row is judged by its own text, also where ids are
+    null or repeated.
     """
-    leaks = benchmark_leaks(documents, benchmark, threshold, min_item_words).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti").select(documents.columns)
+    row = F.xxhash64("doc_id", "text")
+    leaks = benchmark_leaks(documents.select(row.alias("doc_id"), "text"), benchmark, threshold, min_item_words)
+    found = leaks.select(F.col("doc_id").alias("__row")).distinct()
+    return documents.join(found, row == F.col("__row"), "left_anti")

@@ -210,13 +210,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``); other
     columns are carried along, so leave the token ids out and join them later.
-    Adds ``sequence_id`` (any distinct numbers) and ``offset`` (tokens before the
+    Adds (or replaces) ``sequence_id`` (any distinct numbers) and ``offset`` (tokens before the
     piece in its sequence; no gaps). Repeated rows are placed each; an empty
     table gives an empty result. A block of ``BLOCK_PIECES`` pieces is packed in
     one task, and leaves at most one sequence more than needed for being apart.
     """
     checkpoint_root(pieces.sparkSession)
-    saved = pieces.checkpoint()
+    saved = pieces.drop("sequence_id", "offset").checkpoint()
     blocks = saved.count() // BLOCK_PIECES + 1
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in saved.schema)
     return saved.repartition(blocks).mapInArrow(_packed(capacity), f"{schema}, sequence_id long, offset long")

@@ -167,6 +167,29 @@ def test_items_with_two_changed_words_are_found(spark):
     assert found == 300
 
 
+def _weighted_similarity(words, item, holders):
+    """Share of the item's five-word shingles in the words, each weighing less the more items hold it."""
+    shingles = lambda w: {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+    own, there = shingles(item), shingles(words)
+    return sum(1 / holders[s] for s in own & there) / sum(1 / holders[s] for s in own)
+
+
+@pytest.mark.parametrize("at_once", [5000, 7])
+def test_similarities_do_not_depend_on_how_the_benchmark_is_dealt_out(spark, monkeypatch, at_once):
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", at_once)
+    draw = random.Random(9)
+    stems = [prose(700 + i, 25).split() for i in range(4)]
+    items = [draw.choice(stems) + prose(800 + i, 20).split() for i in range(40)]
+    holders = Counter(s for item in items for s in {tuple(item[i:i + 5]) for i in range(len(item) - 4)})
+    copies = [[w if draw.random() > 0.03 else "changed" for w in item] for item in items]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.similarity for r in decontamination.benchmark_leaks(
+        documents(spark, [" ".join(copy) for copy in copies]), benchmark).collect()}
+    want = {(d, i): _weighted_similarity(copy, item, holders) for d, copy in enumerate(copies) for i, item in enumerate(items)}
+    assert got == {pair: pytest.approx(value) for pair, value in want.items() if value >= 0.8}
+    assert 10 < len(got) < 40
+
+
 def test_short_items_are_found_word_for_word(spark):
     benchmark = spark.createDataFrame([(1, "Who wrote it?"), (2, "who  wrote IT?"), (3, "why"), (4, "")], "item_id long, text string")
     table = documents(spark, ["so who wrote it? who wrote it?", "who wrote", "it? why", None, "whyever"])
