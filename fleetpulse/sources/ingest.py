@@ -9,11 +9,14 @@ million times is found without gathering its rows in one task.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import operator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.dates import utc_day
 from fleetpulse.operators.versions import distinct_rows
 from fleetpulse.sources.schemas import DELIVERY_EVENTS_SCHEMA, TABLE_KEYS
 from fleetpulse.sources.store import TableStore
@@ -82,17 +85,27 @@ def delivery_name(delivery: DataFrame) -> str:
     return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
 
 
+def _received_on_days_of(events: DataFrame) -> Column:
+    """Whether ``received_at`` is on a UTC day that also occurs in ``events``; neighbouring days are one range."""
+    days = sorted(r[0] for r in events.select(F.unix_date(utc_day("received_at"))).dropna().distinct().collect())
+    first = [day for before, day in zip([None, *days], days, strict=False) if before is None or day != before + 1]
+    last = [day for day, after in zip(days, [*days[1:], None], strict=True) if after is None or after != day + 1]
+    start = lambda day: F.timestamp_micros(F.lit(day * 86_400_000_000))
+    ranges = [(F.col("received_at") >= start(a)) & (F.col("received_at") < start(b + 1)) for a, b in zip(first, last, strict=True)]
+    return functools.reduce(operator.or_, ranges, F.lit(False))
+
+
 def append_new_events(store: TableStore, name: str, part: str, events: DataFrame) -> None:
     """Append distinct event messages as one part, without those that other parts hold.
 
-    A stored copy has the same ``received_at``, so only stored rows inside the
-    new rows' range of it are compared; that filter reaches the Parquet scan.
+    A stored copy has the same ``received_at``, so only stored rows of the days on
+    which new rows were received are compared; that filter reaches the Parquet scan.
+    One very old copy so adds one old day, not all history since.
     """
     others = [p for p in store.committed_parts(name) if not p.endswith(f"/part={part}")]
     if others:
-        low, high = events.agg(F.min("received_at"), F.max("received_at")).first()
         stored = (store.spark.read.schema(DELIVERY_EVENTS_SCHEMA).parquet(*others)
-                  .where(F.col("received_at").between(low, high)))
+                  .where(_received_on_days_of(events)))
         events = events.join(stored, [events[c].eqNullSafe(stored[c]) for c in events.columns], "left_anti")
     store.append(name, part, events)
 

@@ -41,6 +41,11 @@ CITY_HOURLY_SCHEMA = T.StructType([
     T.StructField("flagged", T.LongType()),
 ])
 
+CLOCK_SCHEMA = T.StructType([
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("batch", T.LongType()),
+])
+
 LATE_MONITOR_SCHEMA = T.StructType([
     T.StructField("received_day", T.DateType()),
     T.StructField("messages", T.LongType()),
@@ -122,6 +127,11 @@ def on_time_city_hourly_stream(spark: SparkSession, source: str, work_dir: str,
     repeats count once, and corrections count as separate messages. Each batch
     stores the messages that are new and adds their counts, so neither the order
     of arrival nor a sender's wrong clock makes other messages late.
+
+    Returns all windows, also those that are still open. A window can no longer change
+    once messages received 48 hours after its end have come in; the batch that brings
+    them publishes it, once, in the table that ``closed_city_hours`` reads. That counts on
+    messages arriving in order of receipt, as they are logged.
     """
     store = TableStore(spark, work_dir)
     sink = KeyedSink(store, "on_time_city_hourly_counts", ["location_city", "window_start"], CITY_HOURLY_SCHEMA,
@@ -137,11 +147,28 @@ def on_time_city_hourly_stream(spark: SparkSession, source: str, work_dir: str,
         sink.write_batch(new.groupBy("location_city", utc_hour_start("actual_time").alias("window_start"))
                          .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("on_time_flag")).alias("on_time"),
                               F.count("on_time_flag").alias("flagged")), batch_id)
+        store.append("on_time_city_hourly_clock", part,
+                     batch.agg(F.max("received_at").alias("received_at")).withColumn("batch", F.lit(batch_id).cast("long")))
+        clock = store.read_parts("on_time_city_hourly_clock", CLOCK_SCHEMA).where(F.col("batch") <= batch_id)
+        receipt = F.unix_micros("received_at")
+        now, before = (x or 0 for x in clock.agg(F.max(receipt), F.max(F.when(F.col("batch") < batch_id, receipt))).first())
+        closing = F.unix_micros("window_end") + LATE_FOR_WINDOW_HOURS * 3_600_000_000
+        closed = (closing >= before) & (closing < now)
+        store.append("on_time_city_hourly_closed", part, _city_hours(sink.read()).where(closed))
 
     run_available(used.writeStream.foreachBatch(add_batch), _checkpoint(work_dir, "on_time_city_hourly_counts"))
-    return sink.read().select("location_city", "window_start",
-                              (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                              "messages", "on_time", "flagged", percent("on_time", "flagged").alias("on_time_rate"))
+    return _city_hours(sink.read())
+
+
+def _city_hours(counts: DataFrame) -> DataFrame:
+    return counts.select("location_city", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                         "messages", "on_time", "flagged", percent("on_time", "flagged").alias("on_time_rate"))
+
+
+def closed_city_hours(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The windows of ``on_time_city_hourly_stream`` that can no longer change, each as it was published."""
+    schema = _city_hours(spark.createDataFrame([], CITY_HOURLY_SCHEMA)).schema
+    return TableStore(spark, work_dir).read_parts("on_time_city_hourly_closed", schema)
 
 
 def late_event_monitor_stream(spark: SparkSession, source: str, work_dir: str,

@@ -34,6 +34,13 @@ def _run_in_two_parts(job, arrivals, tmp_path, **kwargs):
     return job(source=str(landing), work_dir=work, max_files_per_trigger=2, **kwargs)
 
 
+def _last_receipt(spark, folder):
+    """Receipt of the last message that the city windows use."""
+    used = spark.read.parquet(folder).where(
+        "location_city is not null and actual_time is not null and received_at <= actual_time + interval 48 hours")
+    return used.selectExpr("max(received_at)").first()[0]
+
+
 def _sql(data_root, sql):
     return duckdb_over(f"{data_root}/odd").execute(sql).fetchall()
 
@@ -58,6 +65,20 @@ def test_city_hourly_stream(spark, data_root, arrivals, tmp_path):
     assert_same_rows(got.collect(), _sql(data_root, streams.ON_TIME_CITY_HOURLY_STREAM_SQL))
 
 
+def test_city_hours_are_published_once_when_they_are_closed(spark, arrivals, tmp_path):
+    landing, work = tmp_path / "landing", str(tmp_path / "work")
+    landing.mkdir()
+    published = []
+    for i, file in enumerate(arrivals):
+        land([file], str(landing), i)
+        final = {tuple(r) for r in streams.on_time_city_hourly_stream(spark, str(landing), work).collect()}
+        published.append([tuple(r) for r in streams.closed_city_hours(spark, work).collect()])
+    assert all(set(a) < set(b) for a, b in zip(published, published[1:], strict=False))
+    assert len(published[-1]) == len(set(published[-1])) and set(published[-1]) < final
+    clock = _last_receipt(spark, str(landing))
+    assert set(published[-1]) == {r for r in final if r[2] + dt.timedelta(hours=48) < clock}
+
+
 def test_late_event_monitor_stream(spark, data_root, arrivals, tmp_path):
     got = _run_in_two_parts(lambda **kw: streams.late_event_monitor_stream(spark, **kw), arrivals, tmp_path)
     assert_same_rows(got.collect(), _sql(data_root, streams.LATE_EVENT_MONITOR_STREAM_SQL))
