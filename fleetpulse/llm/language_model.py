@@ -49,15 +49,13 @@ def _keys(tokens: np.ndarray, order: int) -> np.ndarray:
     return tokens if order == 1 else combine(np.concatenate([END, tokens]), 2)
 
 
-def _lists(keys: np.ndarray, parts: int, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys by part, the parts that have any, where each begins, and where each key is in that list."""
+def _lists(keys: np.ndarray, parts: int, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order of part, and where each key is in that list."""
     # The low bytes are sent, so the part comes from the high ones.
     part = (keys >> np.uint64(40)) % np.uint64(parts)
     short = keys & np.uint64((1 << 8 * KEY_BYTES[order]) - 1)
     ranked = part << np.uint64(8 * KEY_BYTES[order]) | short
-    distinct, place = np.unique(ranked, return_inverse=True)
-    held, starts = np.unique(distinct >> np.uint64(8 * KEY_BYTES[order]), return_index=True)
-    return distinct, held, starts, place
+    return np.unique(ranked, return_inverse=True)
 
 
 def _send(parts: int):
@@ -66,12 +64,14 @@ def _send(parts: int):
         fold = np.repeat(table.column("fold").to_numpy(), np.diff(bounds))
         rows = []
         for order, width in KEY_BYTES.items():
-            distinct, held, starts, place = _lists(_keys(tokens, order), parts, order)
+            distinct, place = _lists(_keys(tokens, order), parts, order)
+            part_of = distinct >> np.uint64(8 * width)
+            starts = np.flatnonzero(np.diff(part_of, prepend=~part_of[:1]))
             fit, tune = (np.bincount(place[chosen], minlength=len(distinct)).astype(np.uint32)
                          for chosen in ((fold != HELD_OUT) & (fold != TUNING), fold == TUNING))
             short = distinct.view(np.uint8).reshape(-1, 8)[:, :width]
             rows += [(table.column("chunk")[0].as_py(), order, part, short[a:b].tobytes(), fit[a:b].tobytes(), tune[a:b].tobytes())
-                     for part, a, b in zip(held.tolist(), starts, [*starts[1:], len(distinct)], strict=True)]
+                     for part, a, b in zip(part_of[starts].tolist(), starts, [*starts[1:], len(distinct)], strict=True)]
         kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
                         ["chunk", "gram", "part", "keys", "fit", "tune"])
@@ -106,7 +106,7 @@ def _received(documents: pa.Table, counts: pa.Table, parts: int, names: tuple[st
     found = []
     counts = counts.sort_by([("gram", "ascending"), ("part", "ascending")])
     for order in KEY_BYTES:
-        *_, place = _lists(_keys(tokens, order), parts, order)
+        _, place = _lists(_keys(tokens, order), parts, order)
         own = counts.filter(pa.compute.equal(counts.column("gram"), order))
         total = sum(np.concatenate([np.frombuffer(values, f"<u{size}").astype(np.int64) for values, size in zip(
             own.column(name).to_pylist(), own.column("bytes_each").to_pylist(), strict=True)]) for name in names)
