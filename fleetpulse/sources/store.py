@@ -53,20 +53,21 @@ class TableStore:
                     out.append(child.toString())
         return sorted(out)
 
-    def replace(self, name: str, df: DataFrame, tag: str = "") -> str:
+    def replace(self, name: str, df: DataFrame, tag: str = "", partition_by: str | None = None) -> str:
         """Store ``df`` as the newest version of ``name``; returns its path.
 
         ``tag`` is kept in the version's folder name, for readers that need to
-        know what the version covers (see ``latest_version``).
+        know what the version covers (see ``latest_version``). With ``partition_by``
+        a version may hold some values of that column only (see ``latest_partitions``).
         """
         version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         if tag:
             version += f"-{tag}"
-        return self._write(name, version, df)
+        return self._write(name, version, df, partition_by)
 
-    def _write(self, name: str, folder: str, df: DataFrame) -> str:
+    def _write(self, name: str, folder: str, df: DataFrame, partition_by: str | None = None) -> str:
         path = self._path(name, folder)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
         self._written.setdefault(name, set()).add(path)
         return path
 
@@ -83,11 +84,28 @@ class TableStore:
 
     def latest_version(self, name: str) -> tuple[str, str] | None:
         """(path, tag) of the newest committed version of ``name``, or None."""
-        parts = [p for p in self.committed_parts(name) if p.rsplit("/", 1)[-1].startswith("v=")]
-        if not parts:
-            return None
-        fields = parts[-1].rsplit("/", 1)[-1].split("-", 2)
-        return parts[-1], fields[2] if len(fields) > 2 else ""
+        versions = self._versions(name)
+        return versions[-1] if versions else None
+
+    def _versions(self, name: str) -> list[tuple[str, str]]:
+        """(path, tag) of every committed version, oldest first."""
+        paths = [p for p in self.committed_parts(name) if p.rsplit("/", 1)[-1].startswith("v=")]
+        return [(p, "".join(p.rsplit("/", 1)[-1].split("-", 2)[2:])) for p in paths]
+
+    def latest_partitions(self, name: str, column: str) -> tuple[dict[str, str], str]:
+        """The newest committed folder of each value of ``column``, and the newest version's tag.
+
+        For tables written with ``partition_by``: a value that a version does not
+        hold keeps the folder of an earlier one.
+        """
+        folders, tag = {}, ""
+        for path, tag in self._versions(name):
+            p, fs = self._fs(path)
+            for status in fs.listStatus(p):
+                folder = status.getPath()
+                if folder.getName().startswith(column + "="):
+                    folders[folder.getName().split("=", 1)[1]] = folder.toString()
+        return folders, tag
 
     def append(self, name: str, part: str, df: DataFrame) -> str:
         """Store ``df`` as part ``part`` of ``name``, replacing an earlier write of that part."""

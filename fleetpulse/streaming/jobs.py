@@ -27,6 +27,9 @@ from fleetpulse.streaming.sinks import KeyedSink, event_stream, run_available
 LATE_FOR_WINDOW_HOURS = 48
 LATE_FOR_MONITOR_HOURS = 6
 
+# Stored tables keyed by an id are kept in ranges of this many ids, some tens of megabytes each.
+IDS_PER_RANGE = 1_000_000
+
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("trip_id", T.LongType()),
     T.StructField("on_time_flag", T.LongType()),
@@ -76,7 +79,8 @@ def trip_event_summary_stream(spark: SparkSession, source: str, work_dir: str,
     batch the changed trips are upserted into the sink. The final table equals
     the batch summary of all messages, whatever the batch sizes or restarts.
     """
-    sink = KeyedSink(TableStore(spark, work_dir), "trip_event_summary", ["trip_id"], SUMMARY_SCHEMA)
+    sink = KeyedSink(TableStore(spark, work_dir), "trip_event_summary", ["trip_id"], SUMMARY_SCHEMA,
+                     key_range=F.floor(F.col("trip_id") / IDS_PER_RANGE))
     events = event_stream(spark, source, DELIVERY_EVENTS_SCHEMA, max_files_per_trigger)
     writer = event_summary(events).writeStream.outputMode("update").foreachBatch(sink.write_batch)
     run_available(writer, _checkpoint(work_dir, "trip_event_summary"))
@@ -109,7 +113,7 @@ def delivery_events_latest_stream(spark: SparkSession, source: str, work_dir: st
     event id; a version never replaces one with a later ``received_at``.
     """
     sink = KeyedSink(TableStore(spark, work_dir), "delivery_events_latest", ["event_id"],
-                     DELIVERY_EVENTS_SCHEMA, order="received_at")
+                     DELIVERY_EVENTS_SCHEMA, order="received_at", key_range=F.floor(F.col("event_id") / IDS_PER_RANGE))
     events = event_stream(spark, source, DELIVERY_EVENTS_SCHEMA, max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -135,7 +139,7 @@ def on_time_city_hourly_stream(spark: SparkSession, source: str, work_dir: str,
     """
     store = TableStore(spark, work_dir)
     sink = KeyedSink(store, "on_time_city_hourly_counts", ["location_city", "window_start"], CITY_HOURLY_SCHEMA,
-                     additive=True)
+                     additive=True, key_range=F.year("window_start") * 12 + F.month("window_start"))
     events = event_stream(spark, source, DELIVERY_EVENTS_SCHEMA, max_files_per_trigger)
     used = events.where(F.col("location_city").isNotNull() & F.col("actual_time").isNotNull()
                         & (_lateness_micros() <= F.lit(LATE_FOR_WINDOW_HOURS * 3_600_000_000)))

@@ -7,23 +7,27 @@ doubled. Reading merges the parts: per key, the row from the newest batch, or
 the row with the greatest value of an ordering column; or, for an additive
 sink whose batches hold changes rather than new values, the sum over batches.
 
-Every ``compact_every`` batches the merged table is written as a new base
-version tagged with the last batch it covers; readers then merge that base
-with the later parts only, so reading does not slow down as batches pile up.
-Superseded parts stay on storage for the owner's retention policy.
+Merged rows are stored by key range. Every ``compact_every`` batches the ranges
+that later parts touch are merged and written as a new version, tagged with the
+last batch it covers; all other ranges stay in the files they are in. Readers take
+the newest files of every range and merge only those ranges that parts have touched
+since. Where new batches mostly bring recent keys, neither compaction nor reading
+slows down as the table grows. Superseded files stay on storage for the owner's
+retention policy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetpulse.sources.store import TableStore
 
 BATCH_COL = "__batch"
+RANGE_COL = "__range"
 
 
 class KeyedSink:
@@ -32,11 +36,15 @@ class KeyedSink:
     With ``additive=True`` every value column holds a per-batch change (a
     count or a sum) and the table holds, per key, the sum of all batches, or the
     greatest value for the columns in ``maxima``.
+
+    ``key_range`` numbers the range that a row's keys belong to, such as
+    ``floor(trip_id / 1000000)``; it may use key columns only. Choose it so that one
+    range makes a few files. Without it the whole table is one range.
     """
 
     def __init__(self, store: TableStore, name: str, keys: Sequence[str], schema: T.StructType,
                  order: str | None = None, compact_every: int = 50, additive: bool = False,
-                 maxima: Sequence[str] = ()):
+                 maxima: Sequence[str] = (), key_range: Column | None = None):
         if additive and order:
             raise ValueError("an additive sink sums its batches and takes no ordering column")
         self.additive = additive
@@ -47,11 +55,12 @@ class KeyedSink:
         self.schema = schema
         self.order = order
         self.compact_every = compact_every
+        self.key_range = F.coalesce((F.lit(0) if key_range is None else key_range).cast("long"), F.lit(-1)).alias(RANGE_COL)
         self.stored_schema = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
 
     @property
-    def _base_name(self) -> str:
-        return self.name + "__base"
+    def _ranges_name(self) -> str:
+        return self.name + "__ranges"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*[f.name for f in self.schema.fields]).withColumn(BATCH_COL, F.lit(batch_id))
@@ -59,44 +68,47 @@ class KeyedSink:
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact()
 
-    def _merged(self) -> tuple[DataFrame, str]:
-        """Merged rows (with their batch ids) and the last part they cover."""
-        spark = self.store.spark
-        base = self.store.latest_version(self._base_name)
-        covered = base[1] if base else ""
-        parts = [p for p in self.store.committed_parts(self.name)
-                 if p.rsplit("/", 1)[-1].startswith("part=") and p.rsplit("=", 1)[-1] > covered]
-        frames = [spark.read.schema(self.stored_schema).parquet(*parts)] if parts else []
-        if base:
-            frames.append(spark.read.schema(self.stored_schema).parquet(base[0]))
-        last = max([covered, *[p.rsplit("=", 1)[-1] for p in parts]])
-        if not frames:
-            return spark.createDataFrame([], self.stored_schema), last
-        stored = frames[0]
-        for f in frames[1:]:
-            stored = stored.unionByName(f)
-        values = [f.name for f in self.stored_schema.fields if f.name not in self.keys]
+    def _stored(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self.store.spark.createDataFrame([], self.stored_schema)
+        return self.store.spark.read.schema(self.stored_schema).parquet(*paths)
+
+    def _current(self) -> tuple[DataFrame, DataFrame, str]:
+        """Rows of untouched ranges as stored, merged rows of the others, and the last part not yet compacted."""
+        ranges, covered = self.store.latest_partitions(self._ranges_name, RANGE_COL)
+        later = {p.rsplit("=", 1)[-1]: p for p in self.store.committed_parts(self.name)
+                 if p.rsplit("/", 1)[-1].startswith("part=") and p.rsplit("=", 1)[-1] > covered}
+        new = self._stored(list(later.values()))
+        # One number per range, not per key, comes to the driver.
+        touched = {str(r[0]) for r in new.select(self.key_range).distinct().collect()} if later else set()
+        rest = self._stored([path for number, path in ranges.items() if number not in touched])
+        old = self._stored([path for number, path in ranges.items() if number in touched])
+        return rest, self._merge(old.unionByName(new)), max(later, default="")
+
+    def _merge(self, stored: DataFrame) -> DataFrame:
+        names = self.stored_schema.names
+        values = [name for name in names if name not in self.keys]
         if self.additive:
-            sums = stored.groupBy(*self.keys).agg(
-                *[(F.max if v in self.maxima else F.sum)(v).alias(v) for v in values])
-            return sums.select(*[f.name for f in self.stored_schema.fields]), last
+            return stored.groupBy(*self.keys).agg(
+                *[(F.max if v in self.maxima else F.sum)(v).alias(v) for v in values]).select(*names)
         leading = [self.order, BATCH_COL] if self.order else [BATCH_COL]
         # The greatest struct leads with the ordering column (if any), then the batch id.
         row = F.struct(*[F.col(c).alias(f"__lead{i}") for i, c in enumerate(leading)], *[F.col(v) for v in values])
         picked = stored.groupBy(*self.keys).agg(F.max(row).alias("__row"))
-        merged = picked.select(*self.keys, *[F.col("__row." + v).alias(v) for v in values])
-        return merged.select(*[f.name for f in self.stored_schema.fields]), last
+        return picked.select(*self.keys, *[F.col("__row." + v).alias(v) for v in values]).select(*names)
 
     def compact(self) -> None:
-        """Write the merged table as a new base version covering every committed part."""
-        merged, last = self._merged()
+        """Write the ranges that parts have touched since the last compaction; other ranges keep their files."""
+        _, merged, last = self._current()
         if last:
-            self.store.replace(self._base_name, merged, tag=last)
+            # Rebalancing gathers a range in few files, and splits one that is too large for a task.
+            by_range = merged.withColumn(RANGE_COL, self.key_range).hint("rebalance", RANGE_COL)
+            self.store.replace(self._ranges_name, by_range, tag=last, partition_by=RANGE_COL)
 
     def read(self) -> DataFrame:
         """The current table: one row per key, from the newest batch (or greatest ``order``)."""
-        merged, _ = self._merged()
-        return merged.drop(BATCH_COL)
+        rest, merged, _ = self._current()
+        return rest.unionByName(merged).drop(BATCH_COL)
 
 
 def run_available(query_builder, checkpoint: str):

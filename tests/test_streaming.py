@@ -6,11 +6,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpulse.plans import events as event_reports
 from fleetpulse.plans import on_time
+from fleetpulse.sources.store import TableStore
 from fleetpulse.sources.tables import read_table
 from fleetpulse.streaming import jobs as streams
+from fleetpulse.streaming.sinks import KeyedSink
 from tests.event_files import land, split_by_arrival
 from tests.oracle import assert_same_rows, duckdb_over
 
@@ -103,23 +106,17 @@ def test_rerun_without_new_files_changes_nothing(spark, arrivals, tmp_path):
 
 
 def test_keyed_sink_compaction_keeps_the_merge(spark, tmp_path):
-    from fleetpulse.sources.store import TableStore
-    from fleetpulse.streaming.sinks import KeyedSink
-
     schema = streams.SUMMARY_SCHEMA
     sink = KeyedSink(TableStore(spark, str(tmp_path)), "t", ["trip_id"], schema, compact_every=2)
     batches = [[(1, 1, 1), (2, 0, 1)], [(1, 2, 2), (None, 5, 5)], [(2, 3, 3)], [(3, 1, 1), (None, 6, 6)]]
     for i, rows in enumerate(batches):
         sink.write_batch(spark.createDataFrame(rows, schema), i)
-    assert sink.store.latest_version("t__base")[1] == f"{2:012d}"
+    assert sink.store.latest_version("t__ranges")[1] == f"{2:012d}"
     got = sorted((tuple(r) for r in sink.read().collect()), key=str)
     assert got == sorted([(1, 2, 2), (2, 3, 3), (3, 1, 1), (None, 6, 6)], key=str)
 
 
 def test_additive_sink_sums_batches_across_compaction_and_replay(spark, tmp_path):
-    from fleetpulse.sources.store import TableStore
-    from fleetpulse.streaming.sinks import KeyedSink
-
     schema = streams.MONTHLY_ON_TIME_COUNTS_SCHEMA
     sink = KeyedSink(TableStore(spark, str(tmp_path)), "t", ["dispatch_month"], schema,
                      compact_every=2, additive=True)
@@ -131,3 +128,44 @@ def test_additive_sink_sums_batches_across_compaction_and_replay(spark, tmp_path
     sink.write_batch(spark.createDataFrame(batches[3], schema), 3)
     got = sorted((tuple(r) for r in sink.read().collect()), key=str)
     assert got == sorted([(jan, 6, 7), (feb, 0, 4), (None, 1, 3)], key=str)
+
+
+def _files(folder):
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f))
+            for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+@pytest.mark.parametrize("additive", [False, True])
+def test_keyed_sink_rewrites_only_the_key_ranges_that_batches_touch(spark, tmp_path, additive):
+    sink = KeyedSink(TableStore(spark, str(tmp_path)), "t", ["trip_id"], streams.SUMMARY_SCHEMA, compact_every=2,
+                     additive=additive, key_range=F.floor(F.col("trip_id") / 100))
+    want: dict = {}
+
+    def write(batch_id, ids):
+        rows = [(i, batch_id, 1) for i in ids]
+        sink.write_batch(spark.createDataFrame(rows, streams.SUMMARY_SCHEMA), batch_id)
+        for i, *new in rows:
+            want[i] = tuple(a + b for a, b in zip(want.get(i, (0, 0)), new, strict=True)) if additive else tuple(new)
+        assert {r[0]: tuple(r[1:]) for r in sink.read().collect()} == want
+        assert sink.read().count() == len(want)
+
+    write(0, [*range(0, 2000, 7), None])
+    write(1, range(0, 2000, 50))
+    write(2, range(-5, 5))
+    before, _ = sink.store.latest_partitions("t__ranges", "__range")
+    assert len(before) == 21
+    write(3, [1950, 1951, None])
+    # Only the ranges that batch 3 touches are merged again on reading.
+    merged = sink.read()._jdf.queryExecution().optimizedPlan().toString()
+    assert merged.count("Aggregate") == 1
+    write(4, [1999, 2000])
+    after, tag = sink.store.latest_partitions("t__ranges", "__range")
+    assert tag == f"{4:012d}"
+    assert {r for r in after if after[r] != before.get(r)} == {"-1", "19", "20"}
+    # A batch without rows moves no range; one that is replayed after its compaction is not added twice.
+    files = _files(tmp_path / "t__ranges")
+    write(5, [])
+    write(6, [])
+    assert {f for f in _files(tmp_path / "t__ranges") if "__range=" in f} == {f for f in files if "__range=" in f}
+    sink.write_batch(spark.createDataFrame([(1999, 4, 1), (2000, 4, 1)], streams.SUMMARY_SCHEMA), 4)
+    assert {r[0]: tuple(r[1:]) for r in sink.read().collect()} == want
