@@ -18,11 +18,13 @@ PERMITTED = ["cache-control", "content-location", "date", "etag", "expires", "la
 def canonical_url(url: Column) -> Column:
     """One form for URLs that lead to the same page.
 
-    Drops the scheme, ``www.``, a default port and the fragment, writes the host in
+    Drops the scheme, ``www.``, the scheme's default port and the fragment, writes the host in
     lower case, an empty path as ``/`` and query parameters in order.
     """
-    rest = F.regexp_replace(F.regexp_replace(F.trim(url), r"#.*$", ""), r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
-    host = F.regexp_replace(F.lower(F.regexp_extract(rest, r"^[^/?]*", 0)), r"^www\d*\.|:(80|443)$", "")
+    whole = F.regexp_replace(F.trim(url), r"#.*$", "")
+    whole = F.regexp_replace(whole, r"(?i)^(http://[^/?]*):80(?=[/?]|$)|^(https://[^/?]*):443(?=[/?]|$)", "$1$2")
+    rest = F.regexp_replace(whole, r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
+    host = F.regexp_replace(F.lower(F.regexp_extract(rest, r"^[^/?]*", 0)), r"^www\d*\.|:$", "")
     path = F.regexp_extract(rest, r"^[^/?]*([^?]*)", 1)
     query = F.regexp_extract(rest, r"\?(.*)$", 1)
     return F.concat(host, F.when(path == "", "/").otherwise(path), F.when(query != "", F.concat(

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from fleetpulse.llm.chat_format import chat_digest, fold_events, format_chats, render
-from fleetpulse.llm.revisits import resolve_revisits
+from fleetpulse.llm.revisits import canonical_url, resolve_revisits
 
 EVENTS = "conv_id long, seq long, message long, kind string, role string, text string"
 # Made-up chat turns; the second conversation has template marks in its texts.
@@ -53,3 +55,12 @@ def test_revisits_take_the_latest_earlier_response(spark):
     headers = next(r.headers for r in resolve_revisits(captures).collect() if r.record_id == 3)
     assert headers == {"etag": "W/one", "content-type": "text/html", "date": "d"}
     assert resolve_revisits(captures.limit(0)).count() == 0
+
+
+def test_only_the_default_port_of_the_scheme_is_dropped(spark):
+    forms = {"http://Example.org:80/a": "example.org/a", "HTTPS://example.org:443?b=2&a=1": "example.org/?a=1&b=2",
+             "https://www.example.org:443": "example.org/", "http://example.org:443/a": "example.org:443/a",
+             "https://example.org:80/a": "example.org:80/a", "http://example.org:8080/a": "example.org:8080/a",
+             "https://example.org/a:443": "example.org/a:443", "http://example.org:/a": "example.org/a"}
+    urls = spark.createDataFrame([(u,) for u in forms], "url string")
+    assert {r.url: r.page for r in urls.select("url", canonical_url(F.col("url")).alias("page")).collect()} == forms
