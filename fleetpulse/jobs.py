@@ -41,6 +41,9 @@ from fleetpulse.sources.store import TableStore
 from fleetpulse.sources.tables import load_fleet_tables, read_table
 from fleetpulse.streaming import jobs as streams
 
+# Current events are merged into one version after so many deliveries.
+DELIVERIES_PER_VERSION = 50
+
 
 def _tables(spark: SparkSession, location: str):
     return load_fleet_tables(spark, location)
@@ -237,7 +240,8 @@ def delivery_events_upsert(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _current_events(store: TableStore) -> LatestRows:
-    return LatestRows(store, "delivery_events", "event_id", "received_at", DELIVERY_EVENTS_SCHEMA)
+    return LatestRows(store, "delivery_events", "event_id", "received_at", DELIVERY_EVENTS_SCHEMA,
+                      clean_every=DELIVERIES_PER_VERSION)
 
 
 def delivery_events_store_cleanup(spark: SparkSession, location: str) -> DataFrame:

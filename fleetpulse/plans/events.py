@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, time, timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,11 +41,13 @@ def delivery_events_store_cleanup(delivery_events: DataFrame, current: LatestRow
     parts that this leaves in storage.
     """
     month = month_start(utc_day("received_at")).alias("received_month")
-    for row in delivery_events.select(month).distinct().collect():  # one row per calendar month
-        first = row.received_month
-        following = (first.replace(day=28) + timedelta(days=4)).replace(day=1)
-        start, end = (datetime.combine(d, time(), UTC) for d in (first, following))
-        current.merge(f"{first:%Y-%m}", delivery_events.where((F.col("received_at") >= start) & (F.col("received_at") < end)))
+    # One pass over the events sorts them into months; each delivery then reads its own month only.
+    by_month = delivery_events.withColumn("received_month", month).hint("rebalance", "received_month")
+    staged = current.store.replace("events_by_month", by_month, partition_by="received_month")
+    months, _ = current.store.latest_partitions("events_by_month", "received_month")
+    for name, path in sorted(months.items()):
+        current.merge(name, delivery_events.sparkSession.read.schema(delivery_events.schema).parquet(path))
+    current.store.discard("events_by_month", {staged})
     current.clean_up()
     return (current.read().groupBy(month)
             .agg(F.count(F.lit(1)).alias("events"), F.count_if("on_time_flag").alias("on_time"))

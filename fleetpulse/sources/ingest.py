@@ -2,9 +2,9 @@
 
 Each loader reads the raw table with its declared schema (no inference, extra
 file columns ignored), separates bad rows into a quarantine table with the
-reason, and stores the good rows. Key checks use an aggregate of copies per key
-(combined on each map task) joined back to the rows, so a key repeated a
-million times is found without gathering its rows in one task.
+reason, and stores the good rows. Key checks count copies per key (combined on
+each map task), so a key repeated a million times is found without gathering its
+rows in one task.
 """
 
 from __future__ import annotations
@@ -23,31 +23,26 @@ from fleetpulse.sources.store import TableStore
 from fleetpulse.sources.tables import read_table
 
 QUARANTINE_SUFFIX = "_quarantine"
-
-
-def split_on_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(good, bad): bad rows have a null key or a key on more than one row (every copy is bad).
-
-    ``bad`` carries a ``reason`` column, ``null_key`` or ``duplicate_key``.
-    """
-    keyed = df.where(F.col(key).isNotNull())
-    repeated = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("__copies"))
-                .where(F.col("__copies") > 1).select(key, F.lit(True).alias("__repeated")))
-    # Null keys are set aside before the join, so they never gather in one join task.
-    marked = keyed.join(repeated, key, "left")
-    good = marked.where(F.col("__repeated").isNull()).select(*df.columns)
-    bad = (marked.where(F.col("__repeated").isNotNull())
-           .select(*df.columns, F.lit("duplicate_key").alias("reason"))
-           .unionByName(df.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))))
-    return good, bad
+REPEATED_SUFFIX = "_repeated_keys"
 
 
 def _load_keyed(spark: SparkSession, source: str, name: str, store: TableStore,
                 fmt: str = "parquet") -> DataFrame:
+    """Store rows whose key is theirs alone; the others go to the quarantine table with a ``reason``.
+
+    The keys that occur more than once are stored first, from a scan of the key
+    column. As their number is then known, Spark sends a short list to the rows
+    instead of shuffling the table, and with no such key skips the comparison.
+    """
     raw = read_table(spark, source, name, fmt)
-    good, bad = split_on_key(raw, TABLE_KEYS[name])
-    store.replace(name + QUARANTINE_SUFFIX, bad)
-    path = store.replace(name, good)
+    key = TABLE_KEYS[name]
+    keyed = raw.where(F.col(key).isNotNull())
+    repeated = store.replace(name + REPEATED_SUFFIX, keyed.groupBy(key).count().where("count > 1").select(key))
+    repeated = spark.read.schema(raw.select(key).schema).parquet(repeated)
+    bad = (keyed.join(repeated, key, "left_semi").withColumn("reason", F.lit("duplicate_key"))
+           .unionByName(raw.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))))
+    store.replace(name + QUARANTINE_SUFFIX, bad.select(*raw.columns, "reason"))
+    path = store.replace(name, keyed.join(repeated, key, "left_anti").select(*raw.columns))
     return spark.read.schema(raw.schema).parquet(path)
 
 

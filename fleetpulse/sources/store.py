@@ -53,6 +53,14 @@ class TableStore:
                     out.append(child.toString())
         return sorted(out)
 
+    def commits(self, name: str) -> dict[str, tuple[str, int]]:
+        """Folder name and time of commit of every committed part of ``name``, by path."""
+        out = {}
+        for path in self.committed_parts(name):
+            mark, fs = self._fs(f"{path}/{SUCCESS}")
+            out[path] = (path.rsplit("/", 1)[-1], fs.getFileStatus(mark).getModificationTime())
+        return out
+
     def replace(self, name: str, df: DataFrame, tag: str = "", partition_by: str | None = None) -> str:
         """Store ``df`` as the newest version of ``name``; returns its path.
 
@@ -66,18 +74,15 @@ class TableStore:
         return self._write(name, version, df, partition_by)
 
     def _write(self, name: str, folder: str, df: DataFrame, partition_by: str | None = None) -> str:
-        path = self._path(name, folder)
+        p, fs = self._fs(self._path(name, folder))
+        path = fs.makeQualified(p).toString()
         df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
         self._written.setdefault(name, set()).add(path)
         return path
 
-    def written(self, name: str) -> set[str]:
-        """Parts and versions of ``name`` that this object wrote and has not discarded."""
-        return set(self._written.get(name, ()))
-
     def discard(self, name: str, paths: set[str]) -> None:
         """Delete those of ``paths`` that this object wrote for ``name``; any other path stays."""
-        for path in paths & self.written(name):
+        for path in paths & self._written.get(name, set()):
             p, fs = self._fs(path)
             fs.delete(p, True)
             self._written[name].remove(path)

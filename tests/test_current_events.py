@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from fleetpulse import jobs
@@ -10,6 +11,7 @@ from fleetpulse.sources.current import LatestRows
 from fleetpulse.sources.schemas import DELIVERY_EVENTS_SCHEMA
 from fleetpulse.sources.store import TableStore
 from fleetpulse.sources.tables import load_fleet_tables
+from fleetpulse.streaming.jobs import SUMMARY_SCHEMA
 from tests.oracle import assert_same_rows, duckdb_over
 
 
@@ -39,6 +41,44 @@ def test_deliveries_in_any_order_repeated_and_cleaned(spark, data_root, scratch_
     assert len(restarted.store.committed_parts("events__merged")) == 2
 
 
+def test_later_processes_read_only_what_the_merged_version_lacks(spark, scratch_dir):
+    def rows(*pairs):
+        return spark.createDataFrame([(i, None, text, None, None, None, None, dt.datetime(2024, 1, day))
+                                      for i, text, day in pairs], DELIVERY_EVENTS_SCHEMA)
+
+    def stored(table):
+        return sorted((r.event_id, r.event_type) for r in table.read().collect())
+
+    first = _current(spark, scratch_dir)
+    first.merge("a", rows((1, "old", 1), (2, "old", 1)))
+    first.merge("b", rows((1, "new", 2)))
+    # Another process merges them, but may not delete files that it did not write.
+    second = _current(spark, scratch_dir)
+    second.clean_up()
+    assert stored(second) == [(1, "new"), (2, "old")]
+    assert [p.rsplit("/", 1)[-1] for p in second.superseded()] == ["part=a", "part=b"]
+    assert not any("/part=" in f for f in second.read().inputFiles())
+    # A delivery that is written anew counts again; the others stay out.
+    second.merge("a", rows((2, "new", 3), (3, "new", 3)))
+    assert {f.rsplit("/", 2)[-2] for f in second.read().inputFiles() if "/part=" in f} == {"part=a"}
+    assert stored(_current(spark, scratch_dir)) == [(1, "new"), (2, "new"), (3, "new")]
+    # The process that wrote the files finishes the clean-up.
+    second.clean_up()
+    assert {p.rsplit("/", 1)[-1] for p in second.superseded()} == {"part=b"}
+    first.clean_up()
+    assert not first.superseded() and stored(first) == [(1, "new"), (2, "new"), (3, "new")]
+
+
+def test_clean_up_starts_after_a_number_of_deliveries(spark, scratch_dir):
+    table = LatestRows(TableStore(spark, scratch_dir), "t", "trip_id", "total_flag", SUMMARY_SCHEMA, clean_every=3)
+    left = []
+    for i in range(7):
+        table.merge(str(i), spark.createDataFrame([(1, i, i), (i, 0, 0)], SUMMARY_SCHEMA))
+        left.append(len(table.store.committed_parts("t")))
+        assert table.read().where("trip_id = 1").first().on_time_flag == i
+    assert left == [1, 2, 0, 1, 2, 0, 1]
+
+
 def test_monthly_deliveries_leave_one_version(spark, data_root):
     for folder in ("odd", "sf0.001"):
         got = jobs.delivery_events_store_cleanup(spark, f"{data_root}/{folder}").collect()
