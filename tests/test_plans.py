@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fleetpulse.plans import fuel, on_time, safety, scorecards, utilization
+from fleetpulse.plans import fuel, listings, on_time, safety, scorecards, utilization
 from fleetpulse.sources.tables import load_fleet_tables
 
 
@@ -114,3 +114,11 @@ def test_incidents_are_summed_per_trip_before_meeting_trips(spark, data_root):
     for report in (safety.incident_costs_monthly, safety.incident_type_breakdown):
         plan = _plan(report(t.trips, t.safety_incidents))
         assert "partial_count" in plan[plan.index("Join"):]
+
+
+def test_low_performer_listings_read_each_table_once(spark, data_root):
+    t = load_fleet_tables(spark, f"{data_root}/sf0.001")
+    plan = _plan(listings.low_performer_months(t.trips, t.delivery_events))
+    assert _scans(plan, "trips") == 1 and _scans(plan, "delivery_events") == 1
+    # Each task keeps its own lowest ranks before months are shuffled.
+    assert "WindowGroupLimit" in plan
