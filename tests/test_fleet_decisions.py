@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 from decimal import Decimal
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpulse.operators.ranking import overall_rank
 from fleetpulse.plans import changes, fuel_effects, luck, maintenance, on_time, routes, safety
@@ -156,3 +159,31 @@ def test_luck_equals_dealing_the_flags_delivery_by_delivery(spark, data_root):
             listed[driver] += sum((other < rate - 1e-12).astype(int) for other in rates.values()) < 2
     for driver, (n, chance) in got.items():
         assert chance == pytest.approx((listed[driver] >= n).mean(), abs=0.035)
+
+
+def test_chances_in_a_month_are_exact():
+    # Drivers with 0, 1, 2, 2 and 3 known flags, of which some are true: all arrangements.
+    own = [0, 1, 2, 2, 3]
+    for on_time in range(9):
+        for k in (1, 2, 3, 6):
+            listed, arrangements = np.zeros(len(own)), list(combinations(range(8), on_time))
+            for true in arrangements:
+                ends = np.cumsum(own)
+                rates = [sum(end - n <= f < end for f in true) / n if n else -1 for n, end in zip(own, ends, strict=True)]
+                listed += [sum(other < rate for other in rates) < k for rate in rates]
+            table = pa.Table.from_pylist([{"month_number": 1, "deal": 1, "on_time": on_time, "classes": [
+                {"flagged": n, "drivers": own.count(n)} for n in sorted(set(own))]}])
+            got = {r["flagged"]: r["chance"] for b in luck._listed_by_luck(k)(iter(table.to_batches())) for r in b.to_pylist()}
+            assert [got[n] for n in own] == pytest.approx(listed / len(arrangements), abs=1e-9)
+
+
+def test_dealing_agrees_with_exact_chances():
+    sizes, drivers = np.array([0, 3, 40, 55]), np.array([1, 4, 30, 9])
+    exact = luck._Month(sizes, drivers, 900, 5).chances()
+    assert luck._dealt(sizes, drivers, 900, 5, np.random.default_rng(3)) == pytest.approx(exact, abs=0.05)
+
+
+def test_months_are_spread_over_tasks(spark, data_root):
+    trips, events = (read_table(spark, f"{data_root}/sf0.001", name) for name in ("trips", "delivery_events"))
+    months = luck._chances(luck._driver_months(trips, events), 5)
+    assert months.select(F.spark_partition_id().alias("task")).distinct().count() > 10
