@@ -15,6 +15,7 @@ from fleetpulse.sources.current import LatestRows
 
 LATE_AFTER_HOURS = 48
 SESSION_GAP_HOURS = 4
+ROWS_PER_FILE = 200_000
 
 
 def late_message(actual_time: str = "actual_time", received_at: str = "received_at",
@@ -42,11 +43,12 @@ def delivery_events_store_cleanup(delivery_events: DataFrame, current: LatestRow
     """
     month = month_start(utc_day("received_at")).alias("received_month")
     # One pass over the events sorts them into months; each delivery then reads its own month only.
-    by_month = delivery_events.withColumn("received_month", month).hint("rebalance", "received_month")
-    staged = current.store.replace("events_by_month", by_month, partition_by="received_month")
+    # Files of limited length let many tasks share a month.
+    by_month = delivery_events.withColumn("received_month", month)
+    staged = current.store.replace("events_by_month", by_month, partition_by="received_month", rows_per_file=ROWS_PER_FILE)
     months, _ = current.store.latest_partitions("events_by_month", "received_month")
-    for name, path in sorted(months.items()):
-        current.merge(name, delivery_events.sparkSession.read.schema(delivery_events.schema).parquet(path))
+    reader = delivery_events.sparkSession.read.schema(delivery_events.schema)
+    current.merge_all({name: reader.parquet(path) for name, path in sorted(months.items())})
     current.store.discard("events_by_month", {staged})
     current.clean_up()
     return (current.read().groupBy(month)

@@ -14,7 +14,11 @@ deliveries since, even where old files could not be deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -22,6 +26,7 @@ from fleetpulse.operators.versions import latest_version
 from fleetpulse.sources.store import TableStore
 
 COVERED_SCHEMA = T.StructType([T.StructField("folder", T.StringType()), T.StructField("committed", T.LongType())])
+MERGES_AT_ONCE = 4
 
 
 class LatestRows:
@@ -39,6 +44,7 @@ class LatestRows:
         self.order = order
         self.schema = schema
         self.clean_every = clean_every
+        self._cleaning = Lock()
 
     @property
     def _merged_name(self) -> str:
@@ -51,8 +57,16 @@ class LatestRows:
     def merge(self, delivery: str, rows: DataFrame) -> None:
         """Add a delivery; one with the same name is replaced."""
         self.store.append(self.name, delivery, latest_version(rows.select(self.schema.names), self.key, self.order))
-        if self.clean_every and len(self._pending()) >= self.clean_every:
-            self.clean_up()
+        if self.clean_every:
+            with self._cleaning:
+                if len(self._pending()) >= self.clean_every:
+                    self.clean_up()
+
+    def merge_all(self, deliveries: Mapping[str, DataFrame]) -> None:
+        """Add several deliveries, by name; some are merged at the same time, so that the last tasks of one don't hold up the next."""
+        merge = inheritable_thread_target(self.store.spark)(self.merge)
+        with ThreadPoolExecutor(MERGES_AT_ONCE) as pool:
+            list(pool.map(merge, deliveries.keys(), deliveries.values()))
 
     def _covered(self) -> set[tuple[str, int]]:
         """Folder and time of commit of the deliveries in the merged version; one written anew since is not among them."""

@@ -61,22 +61,24 @@ class TableStore:
             out[path] = (path.rsplit("/", 1)[-1], fs.getFileStatus(mark).getModificationTime())
         return out
 
-    def replace(self, name: str, df: DataFrame, tag: str = "", partition_by: str | None = None) -> str:
+    def replace(self, name: str, df: DataFrame, tag: str = "", partition_by: str | None = None,
+                rows_per_file: int = 0) -> str:
         """Store ``df`` as the newest version of ``name``; returns its path.
 
         ``tag`` is kept in the version's folder name, for readers that need to
         know what the version covers (see ``latest_version``). With ``partition_by``
         a version may hold some values of that column only (see ``latest_partitions``).
+        ``rows_per_file`` limits the length of a file, if given.
         """
         version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         if tag:
             version += f"-{tag}"
-        return self._write(name, version, df, partition_by)
+        return self._write(name, version, df, partition_by, rows_per_file)
 
-    def _write(self, name: str, folder: str, df: DataFrame, partition_by: str | None = None) -> str:
+    def _write(self, name: str, folder: str, df: DataFrame, partition_by: str | None = None, rows_per_file: int = 0) -> str:
         p, fs = self._fs(self._path(name, folder))
         path = fs.makeQualified(p).toString()
-        df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
+        df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy=partition_by)
         self._written.setdefault(name, set()).add(path)
         return path
 

@@ -79,6 +79,19 @@ def test_clean_up_starts_after_a_number_of_deliveries(spark, scratch_dir):
     assert left == [1, 2, 0, 1, 2, 0, 1]
 
 
+def test_deliveries_merged_at_the_same_time(spark, scratch_dir):
+    table = LatestRows(TableStore(spark, scratch_dir), "t", "trip_id", "total_flag", SUMMARY_SCHEMA, clean_every=3)
+    table.merge_all({str(i): spark.createDataFrame([(1, i, i), (i + 2, 0, 0)], SUMMARY_SCHEMA) for i in range(8)})
+    assert sorted(map(tuple, table.read().collect())) == [(1, 7, 7), *((i + 2, 0, 0) for i in range(8))]
+    assert len(table.store.committed_parts("t")) < 3
+
+
+def test_a_stored_month_is_read_by_many_tasks(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.replace("t", spark.range(1000).coalesce(1).selectExpr("id", "1 AS month"), partition_by="month", rows_per_file=100)
+    assert len(store.read_latest("t").inputFiles()) == 10
+
+
 def test_monthly_deliveries_leave_one_version(spark, data_root):
     for folder in ("odd", "sf0.001"):
         got = jobs.delivery_events_store_cleanup(spark, f"{data_root}/{folder}").collect()
